@@ -27,9 +27,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A bad date keeps the request with a null ``ts``.
     """
     fields = grammar.line_fields(F.col("value"))
+    # Exploding a one-element array is a projection barrier: the regex runs once per line instead of
+    # being inlined into every field and filter that reads it.
     parsed = lines.select(
         "line_no", "file_name", "value",
-        F.when(grammar.line_matches(F.col("value")), fields).alias("_f"),
+        F.explode(F.array(F.when(grammar.line_matches(F.col("value")), fields))).alias("_f"),
     )
     size = grammar.size_value(F.col("_f")[8])
     out = parsed.select(

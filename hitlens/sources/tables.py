@@ -23,6 +23,18 @@ def is_log_file(file_name) -> "F.Column":
     return cond
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores over all cores.
+
+    Parsing is CPU-bound and a file with few row groups gives few scan tasks; on large inputs the
+    scan already has more partitions than cores and is left alone (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def log_lines(spark: SparkSession, base: str) -> DataFrame:
     """All physical lines of shipped files: line_no, file_name, value."""
     return table(spark, base, "log_lines")
@@ -30,7 +42,7 @@ def log_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def readable_log_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines of the files that are read as logs ('.log', '.txt', '.data')."""
-    return log_lines(spark, base).where(is_log_file("file_name"))
+    return spread(log_lines(spark, base).where(is_log_file("file_name")))
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
