@@ -103,3 +103,15 @@ def format_log_lines(spark: SparkSession, base: str, out_dir: str | None = None)
     rendered = render_log_lines(parsed_requests(spark, base))
     sinks.write_text_lines(rendered, "line_no", "line", out_dir)
     return rendered
+
+
+def approx_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
+    from hitlens.operators import sketches
+
+    return sketches.approx_distinct_ips(parsed_requests(spark, base))
+
+
+def approx_heavy_hitter_ips(spark: SparkSession, base: str, share: float = 0.005) -> DataFrame:
+    from hitlens.operators import sketches
+
+    return sketches.heavy_hitters(parsed_requests(spark, base), "ip", share)
