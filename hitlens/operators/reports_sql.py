@@ -46,6 +46,8 @@ REQUESTS_PER_IP = PARSED_REQUESTS + "SELECT ip, count(*) AS requests FROM reques
 
 FREQUENT_IPS = PARSED_REQUESTS + "SELECT ip, count(*) AS requests FROM requests GROUP BY ip HAVING count(*) > 30"
 
+STATUS_COUNTS = PARSED_REQUESTS + "SELECT status, count(*) AS requests FROM requests GROUP BY status"
+
 DISTINCT_IP_COUNT = PARSED_REQUESTS + "SELECT count(DISTINCT ip) AS distinct_ips, count(*) AS requests FROM requests"
 
 CLEAN_REQUESTS = PARSED_REQUESTS + "SELECT * FROM requests WHERE status = 200 OR content_size <> 0"

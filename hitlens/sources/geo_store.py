@@ -1,9 +1,8 @@
-"""The geo cache as a versioned Parquet table keyed by ip.
+"""The geo cache as a versioned Parquet table keyed by ip (see ``versioned``).
 
-Parquet files are immutable, so each merge writes a complete new version folder
-(``version=000001``, ...) and readers take the newest version that finished writing (it holds
-Spark's ``_SUCCESS`` marker). A merge interrupted midway leaves no marker and is ignored, and
-rerunning it is safe because the merge is idempotent.
+Each merge writes a complete new version; because the merge keeps the latest usable answer per
+address (an associative, commutative choice), merging batches in any order or again gives the
+same table.
 """
 
 from __future__ import annotations
@@ -11,38 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlens.operators import geo
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+from hitlens.sources import versioned
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir}/version={versions[-1]:06d}")
-
-
-def merge_into(spark: SparkSession, table_dir: str, responses: DataFrame) -> DataFrame:
-    """Merge raw answers into the newest committed version and commit the result as the next one."""
-    versions = committed_versions(spark, table_dir)
-    existing = read_current(spark, table_dir)
-    nxt = (versions[-1] + 1) if versions else 1
-    target = f"{table_dir}/version={nxt:06d}"
-    geo.merge_geo_cache(existing, responses).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return versioned.read_latest(spark, table_dir)
+
+
+def merge_into(spark: SparkSession, table_dir: str, responses: DataFrame, version: int | None = None) -> DataFrame:
+    """Merge raw answers into the newest committed version below ``version`` and commit ``version``
+    (by default the next number). Committing a version that exists already is a no-op."""
+    versions = versioned.committed(spark, table_dir)
+    if version is not None and version in versions:
+        return spark.read.parquet(versioned.folder(table_dir, version))
+    base = [v for v in versions if version is None or v < version]
+    existing = spark.read.parquet(versioned.folder(table_dir, base[-1])) if base else None
+    target = version if version is not None else ((versions[-1] + 1) if versions else 1)
+    versioned.commit(geo.merge_geo_cache(existing, responses), table_dir, target)
+    return spark.read.parquet(versioned.folder(table_dir, target))
