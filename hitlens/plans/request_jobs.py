@@ -139,3 +139,152 @@ def similarity_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def strong_similarity_pairs(spark: SparkSession, base: str, min_score: float = 1.5) -> DataFrame:
     return S.similarity_pairs(cleaned_similarity_input(spark, base), min_score)
+
+
+def _summary_from_labels(space: RK.SimilaritySpace, labels: DataFrame, shares: DataFrame, slots: list[int]) -> DataFrame:
+    """cluster_no, members, last_coordinate, cost from labels (id, slot, distance) and center shares."""
+    per = labels.groupBy("slot").agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("members"),
+                                     F.sum(_nonneg(F.col("distance"))).alias("_cost"))
+    coords = space.coordinates(shares, slots, [space.last_id])
+    last = coords.select(F.explode(F.array(*[F.struct(F.lit(s).alias("slot"), F.col(f"c_{s}").alias("v"))
+                                             for s in slots])).alias("x")).select("x.slot", "x.v")
+    return per.join(F.broadcast(last), "slot", "left").select(
+        F.row_number().over(Window.orderBy("_first")).cast("int").alias("cluster_no"), "members",
+        F.coalesce(F.col("v"), F.lit(0.0)).alias("last_coordinate"),
+        F.sum("_cost").over(Window.partitionBy()).alias("cost"))
+
+
+def fit_request_bisecting(cleaned: DataFrame, k: int = RK.K, max_iter: int = RK.MAX_ITER):
+    """Bisecting k-means of requests: start with one leaf and, level by level, split the largest
+    divisible leaves (two or more requests with different keys) with a 2-means run inside each, until
+    there are k leaves or none can divide. All splits of a level run together.
+
+    Returns (space, labels: id, slot, distance; shares; slots) or None for fewer than two requests.
+    """
+    space = RK.SimilaritySpace(cleaned)
+    if space.n < 2:
+        return None
+    labels = space.keys.select("id", F.lit(0).alias("grp")).checkpoint()
+    leaves = {0: space.n}
+    blocked: set[int] = set()
+    next_leaf = 1
+    while len(leaves) < k:
+        candidates = sorted((g for g in leaves if g not in blocked and leaves[g] >= 2), key=lambda g: (-leaves[g], g))
+        if not candidates:
+            break
+        runs = []
+        for g in candidates[: k - len(leaves)]:
+            seeds = space.seeds(2, labels.where(F.col("grp") == g))
+            if len(seeds) < 2:
+                blocked.add(g)
+            else:
+                runs.append(RK.Run(seeds, group=g))
+        if not runs:
+            continue
+        fit = space.lloyd(runs, groups=labels, max_iter=max_iter)
+        child = {}
+        for r, run in enumerate(runs):
+            rs = fit.slot_range(r)
+            if min(fit.sizes[s] for s in rs) == 0:
+                blocked.add(run.group)
+                continue
+            del leaves[run.group]
+            for s in rs:
+                child[s] = next_leaf
+                leaves[next_leaf] = fit.sizes[s]
+                next_leaf += 1
+        if not child:
+            continue
+        new_grp = F.coalesce(*[F.when(F.col(f"a_{r}") == s, F.lit(child[s]))
+                               for r in range(len(runs)) for s in fit.slot_range(r) if s in child], F.col("grp"))
+        labels = labels.join(fit.assignment, "id", "left").select("id", new_grp.alias("grp")) \
+            .repartition(space.partitions, "id").checkpoint()
+    order = sorted(leaves)
+    slot_of = {g: i for i, g in enumerate(order)}
+    as_slots = labels.select("id", F.element_at(F.create_map(*[x for g in order for x in (F.lit(g), F.lit(slot_of[g]))]),
+                                                F.col("grp")).alias("slot"))
+    dist, shares = space.evaluate(as_slots, len(order))
+    return space, dist, shares, list(range(len(order)))
+
+
+def request_bisecting_clustering(spark: SparkSession, base: str, k: int = RK.K) -> DataFrame:
+    """Leaves of bisecting k-means of cleaned requests: cluster_no, members, last_coordinate, cost."""
+    fitted = fit_request_bisecting(cleaned_similarity_input(spark, base), k)
+    if fitted is None:
+        return _empty(spark, SUMMARY_SCHEMA)
+    space, dist, shares, slots = fitted
+    return _summary_from_labels(space, dist, shares, slots)
+
+
+LANDMARKS = 64
+
+
+def landmark_request_kmeans(spark: SparkSession, base: str, landmarks: int = LANDMARKS, k: int = RK.K) -> DataFrame:
+    """Approximate request clustering: vectors of scores against ``landmarks`` requests with distinct
+    keys spread over the log, clustered with MLlib k-means (k = 5, 20 iterations, seed 42).
+
+    Returns cluster_no, center (one coordinate per landmark), members and cost in landmark space.
+    """
+    from hitlens.operators import vectors as V
+
+    cleaned = cleaned_similarity_input(spark, base)
+    vecs = S.landmark_vectors(cleaned, S.choose_landmarks(cleaned, landmarks)).withColumnRenamed("row_id", "line_no")
+    model = V.fit_kmeans(vecs, k=k)
+    return V.cluster_report(model, vecs, "line_no")
+
+
+def split_by_arrival(files: DataFrame, new_share: float) -> tuple[DataFrame, DataFrame]:
+    """(earlier files, newly arrived files): the last ``new_share`` of arrivals are new."""
+    epochs = files.select(F.unix_micros("arrived_at").cast("double").alias("t"))
+    cut = epochs.approxQuantile("t", [1.0 - new_share], 0.001)[0]
+    is_new = F.unix_micros("arrived_at").cast("double") > F.lit(cut)
+    return files.where(~is_new).select("file_name"), files.where(is_new).select("file_name")
+
+
+def assign_new_requests(spark: SparkSession, base: str, new_share: float = 0.25, k: int = RK.K) -> DataFrame:
+    """Cluster the cleaned requests of earlier files (request k-means) and assign every cleaned
+    request of newly arrived files to the nearest final center, in the earlier run's basis.
+
+    Returns line_no, file_name, cluster_no (numbered as in the earlier run) and squared distance.
+    """
+    files = tables.table(spark, base, "log_files")
+    earlier, new = split_by_arrival(files, new_share)
+    cleaned = cleaned_similarity_input(spark, base).join(parsed_requests(spark, base).select("line_no", "file_name"), "line_no")
+    fitted = fit_request_kmeans(cleaned.join(earlier, "file_name", "left_semi").select(*S.SIMILARITY_COLUMNS), k)
+    if fitted is None:
+        return _empty(spark, "line_no bigint, file_name string, cluster_no int, distance double")
+    incoming = cleaned.join(new, "file_name", "left_semi")
+    feats, norms = fitted.space.project(incoming.select(*S.SIMILARITY_COLUMNS))
+    occ = fitted._occupied()
+    near = fitted.space.nearest(feats, norms, fitted.fit.shares, [s for s, _ in occ])
+    numbers = spark.createDataFrame(occ, "slot int, cluster_no int")
+    return (near.join(F.broadcast(numbers), "slot").join(incoming.select(F.col("line_no").alias("id"), "file_name"), "id")
+            .select(F.col("id").alias("line_no"), "file_name", "cluster_no", _nonneg(F.col("distance")).alias("distance")))
+
+
+def console_session(spark: SparkSession, base: str, iterations: int = 5) -> DataFrame:
+    """The console run: cleaned request count, request k-means with five iterations and its
+    occupied clusters, and the frequent addresses with their current geo record.
+
+    Rows: section ('cleaned', 'cluster', 'geo'), label, value, detail.
+    """
+    from hitlens.operators import geo
+
+    reqs = parsed_requests(spark, base)
+    cleaned = S.similarity_input(reqs)
+    count = cleaned.agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("cleaned").alias("section"), F.lit("requests").alias("label"), "value", F.lit(None).cast("string").alias("detail"))
+    fitted = fit_request_kmeans(cleaned, max_iter=iterations)
+    parts = [count]
+    if fitted is not None:
+        parts.append(fitted.summary().select(
+            F.lit("cluster").alias("section"), F.col("cluster_no").cast("string").alias("label"),
+            F.col("members").alias("value"), F.format_string("%s", F.col("last_coordinate")).alias("detail")))
+    cache = geo.current_geo_records(tables.table(spark, base, "geo_responses"))
+    report = geo.frequent_ip_geo_report(reqs, cache)
+    parts.append(report.select(F.lit("geo").alias("section"), F.col("ip").alias("label"), F.col("requests").alias("value"),
+                               F.concat_ws("/", "country_code", "region_name", "city").alias("detail")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -109,3 +109,40 @@ def test_cost_by_k_matches_single_runs(spark):
         _, _, dist = D.lloyd(x, D.first_distinct(rows, k))
         cost = sum(row[0] for row in fit.assignment.selectExpr(f"greatest(d_{r}, 0.0)").collect())
         assert cost == pytest.approx(dist.sum(), rel=1e-9)
+
+
+def test_bisecting_leaves_are_means(spark):
+    cleaned = cleaned_of(spark, random_log(11, 60))
+    rows = dense_rows(cleaned)
+    ids, x = D.matrix(rows)
+    space, dist, shares, slots = RJ.fit_request_bisecting(cleaned, k=4)
+    labels = {r.id: (r.slot, r.distance) for r in dist.collect()}
+    assert len({s for s, _ in labels.values()}) <= 4
+    total = 0.0
+    for s in set(s for s, _ in labels.values()):
+        members = [i for i, line in enumerate(ids) if labels[line][0] == s]
+        center = x[members].mean(axis=0)
+        for i in members:
+            want = ((x[i] - center) ** 2).sum()
+            assert labels[ids[i]][1] == pytest.approx(want, abs=1e-9)
+            total += want
+    summary = RJ._summary_from_labels(space, dist, shares, slots).collect()
+    assert summary[0].cost == pytest.approx(total, rel=1e-9)
+    assert sum(r.members for r in summary) == len(ids)
+
+
+def test_projection_matches_dense(spark):
+    cleaned = cleaned_of(spark, random_log(21, 50))
+    old = cleaned.where("line_no < 35")
+    new = cleaned.where("line_no >= 35")
+    fitted = RJ.fit_request_kmeans(old, k=3)
+    rows_old = dense_rows(old)
+    ids, x = D.matrix(rows_old)
+    assign, centers, _ = D.lloyd(x, D.first_distinct(rows_old, 3))
+    feats, norms = fitted.space.project(new)
+    occ = fitted._occupied()
+    near = {r.id: (r.slot, r.distance) for r in fitted.space.nearest(feats, norms, fitted.fit.shares, [s for s, _ in occ]).collect()}
+    for r in dense_rows(new):
+        v = np.array([D.score(r[1:], b[1:]) for b in rows_old[1:]])
+        d = ((centers - v) ** 2).sum(axis=1)
+        assert near[r[0]][1] == pytest.approx(d.min(), abs=1e-9)
