@@ -34,7 +34,7 @@ class RequestClustering:
 
     def __init__(self, space: RK.SimilaritySpace, fit: RK.Fit, run: int = 0):
         self.space, self.fit, self.run = space, fit, run
-        self.numbers = RK.cluster_numbers(fit, run).checkpoint()
+        self.numbers = space.scratch.keep(RK.cluster_numbers(fit, run))
 
     def members(self) -> DataFrame:
         a = self.fit.assignment.where(F.col(f"a_{self.run}").isNotNull())
@@ -164,7 +164,7 @@ def fit_request_bisecting(cleaned: DataFrame, k: int = RK.K, max_iter: int = RK.
     space = RK.SimilaritySpace(cleaned)
     if space.n < 2:
         return None
-    labels = space.keys.select("id", F.lit(0).alias("grp")).checkpoint()
+    labels = space.scratch.keep(space.keys.select("id", F.lit(0).alias("grp")), "labels")
     leaves = {0: space.n}
     blocked: set[int] = set()
     next_leaf = 1
@@ -197,8 +197,7 @@ def fit_request_bisecting(cleaned: DataFrame, k: int = RK.K, max_iter: int = RK.
             continue
         new_grp = F.coalesce(*[F.when(F.col(f"a_{r}") == s, F.lit(child[s]))
                                for r in range(len(runs)) for s in fit.slot_range(r) if s in child], F.col("grp"))
-        labels = labels.join(fit.assignment, "id", "left").select("id", new_grp.alias("grp")) \
-            .repartition(space.partitions, "id").checkpoint()
+        labels = space.scratch.keep(labels.join(fit.assignment, "id", "left").select("id", new_grp.alias("grp")), "labels")
     order = sorted(leaves)
     slot_of = {g: i for i, g in enumerate(order)}
     as_slots = labels.select("id", F.element_at(F.create_map(*[x for g in order for x in (F.lit(g), F.lit(slot_of[g]))]),

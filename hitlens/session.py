@@ -60,3 +60,35 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class Scratch:
+    """Intermediate Parquet tables of one job, under a fresh folder in the shared checkpoint folder.
+
+    ``keep`` writes a DataFrame and reads it back, which cuts both the lineage and the logical
+    plan (the read-back table is a plain file relation, so later plans stay small and adaptive
+    execution re-plans them cheaply). Keeping a new table under a name used before removes that
+    older table, which is only ever one this object wrote itself; ``close`` removes the rest.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = work_dir(spark, name)
+        self._count = 0
+        self._named: dict[str, str] = {}
+
+    def keep(self, df, name: str | None = None):
+        path = f"{self.root}/{self._count:05d}"
+        self._count += 1
+        df.write.parquet(path)
+        if name is not None:
+            old = self._named.get(name)
+            self._named[name] = path
+            if old:
+                self._remove(old)
+        return self.spark.read.parquet(path)
+
+    def _remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
