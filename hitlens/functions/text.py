@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# Functions of this module run inside Python workers; shipping them by value lets executors run
+# them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def log_line(ip: Column, client_id: Column, user_id: Column, ts_raw: Column, method: Column,
              endpoint: Column, protocol: Column, status: Column, content_size: Column) -> Column:

@@ -11,13 +11,20 @@
 
 from __future__ import annotations
 
+import sys
+
 import math
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python workers; shipping them by value lets executors run
+# them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative standard error of the distinct-count sketch (1%: a 5% error is five standard errors).
 DISTINCT_RSD = 0.01
 HEAVY_SHARE = 0.005
