@@ -54,3 +54,8 @@ def joined_doubles_text(sep: str, trailing: bool):
         return arrays.map(render)
 
     return join
+
+
+def center_text():
+    """A vectorized function rendering a center's coordinates one per line (no trailing newline)."""
+    return joined_doubles_text("\n", trailing=False)
