@@ -59,7 +59,7 @@ class RequestClustering:
         """cluster_no, basis_line_no, value for every cluster with members and every basis request."""
         occ = self._occupied()
         coords = self.space.coordinates(self.fit.shares, [s for s, _ in occ])
-        basis_ids = self.space.features.where("basis").select("id").distinct()
+        basis_ids = self.space.points.where("basis").select("id")
         full = basis_ids.join(coords, "id", "left")
         return full.select(F.col("id").alias("basis_line_no"), F.explode(F.array(*[
             F.struct(F.lit(no).alias("cluster_no"), F.coalesce(F.col(f"c_{s}"), F.lit(0.0)).alias("value"))
