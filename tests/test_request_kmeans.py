@@ -146,3 +146,14 @@ def test_projection_matches_dense(spark):
         v = np.array([D.score(r[1:], b[1:]) for b in rows_old[1:]])
         d = ((centers - v) ** 2).sum(axis=1)
         assert near[r[0]][1] == pytest.approx(d.min(), abs=1e-9)
+
+
+def test_shuffle_path_equals_broadcast_path(spark):
+    # A zero budget forces the per-feature lookups through shuffle joins, as for very large logs.
+    cleaned = cleaned_of(spark, random_log(41, 45))
+    results = []
+    for budget in (RK.BROADCAST_BUDGET, 0):
+        space = RK.SimilaritySpace(cleaned, broadcast_budget=budget)
+        fit = space.lloyd([RK.Run(space.seeds(4))])
+        results.append(sorted((r.id, r.a_0, round(r.d_0, 9)) for r in fit.assignment.collect()))
+    assert results[0] == results[1]
