@@ -137,3 +137,36 @@ def server_traffic_stats(reqs: DataFrame, files: DataFrame) -> DataFrame:
         F.expr("_sum div requests").alias("average"),
         "maximum",
     )
+
+
+def report_aggregates(reqs: DataFrame) -> DataFrame:
+    """One pass over the requests: counts per ip (_gid 1), counts per status (_gid 2) and the size
+    minimum, sum and maximum over all requests (_gid 3), as grouping sets of one aggregation."""
+    return reqs.groupingSets([["ip"], ["status"], []], "ip", "status").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.min("content_size").alias("minimum"),
+        F.sum(F.col("content_size").cast("decimal(38,0)")).alias("_sum"),
+        F.max("content_size").alias("maximum"),
+        F.grouping_id().alias("_gid"))
+
+
+def overview_from_aggregates(agg: DataFrame, threshold: int = FREQUENT_THRESHOLD, limit: int = REPORT_ROWS) -> DataFrame:
+    """``log_overview_report`` computed from ``report_aggregates`` (a table of #ips + #codes + 1 rows)."""
+    per_ip = agg.where(F.col("_gid") == 1).select("ip", "requests")
+    distinct = (per_ip.select("ip").orderBy("ip").limit(limit)
+                .select(F.lit("distinct_ips").alias("section"), F.col("ip").alias("label"),
+                        F.lit(None).cast("bigint").alias("value")))
+    frequent = (per_ip.where(F.col("requests") > F.lit(threshold))
+                .orderBy(F.col("requests").desc(), F.col("ip")).limit(limit)
+                .select(F.lit("frequent_ips").alias("section"), F.col("ip").alias("label"),
+                        F.col("requests").alias("value")))
+    status = (agg.where(F.col("_gid") == 2).orderBy("status").limit(limit)
+              .select(F.lit("status").alias("section"), F.format_string("%03d", "status").alias("label"),
+                      F.col("requests").alias("value")))
+    totals = agg.where(F.col("_gid") == 3).select(
+        "minimum", F.when(F.col("requests") > 0, F.expr("_sum div requests")).alias("average"), "maximum")
+    labels = agg.sparkSession.createDataFrame([("minimum", 0), ("average", 1), ("maximum", 2)], "label string, _o int")
+    values = totals.unpivot([], ["minimum", "average", "maximum"], "label", "value")
+    traffic = labels.join(F.broadcast(values), "label", "left").select(
+        F.lit("traffic").alias("section"), "label", F.col("value").cast("bigint").alias("value"))
+    return distinct.unionByName(frequent).unionByName(status).unionByName(traffic)

@@ -75,7 +75,13 @@ def traffic_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_overview_report(spark: SparkSession, base: str) -> DataFrame:
-    return reports.log_overview_report(parsed_requests(spark, base))
+    """The loaded-log report. The lines are parsed once: one grouping-sets aggregation gives the
+    per-address, per-status and total figures, kept as a small table from which the four sections
+    are cut."""
+    from hitlens.session import Scratch
+
+    agg = Scratch(spark, "overview").keep(reports.report_aggregates(parsed_requests(spark, base)))
+    return reports.overview_from_aggregates(agg)
 
 
 def frequent_ip_status_counts(spark: SparkSession, base: str) -> DataFrame:

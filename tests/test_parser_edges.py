@@ -95,3 +95,16 @@ def test_empty_input(spark):
     assert reports.traffic_text(reqs).count() == 0
     d = reports.distinct_ip_count(reqs).collect()[0]
     assert (d.distinct_ips, d.requests) == (0, 0)
+
+
+def test_overview_from_aggregates_on_small_and_empty_logs(spark):
+    from tests.helpers import normalize, rows_of
+
+    reqs = ingest.requests(lines_df(spark, SAMPLE))
+    direct = reports.log_overview_report(reqs, threshold=2)
+    one_pass = reports.overview_from_aggregates(reports.report_aggregates(reqs), threshold=2)
+    assert normalize(rows_of(one_pass)) == normalize(rows_of(direct))
+    empty = ingest.requests(lines_df(spark, [""]))
+    rows = reports.overview_from_aggregates(reports.report_aggregates(empty)).collect()
+    assert sorted((r.section, r.label, r.value) for r in rows) == [
+        ("traffic", "average", None), ("traffic", "maximum", None), ("traffic", "minimum", None)]
