@@ -49,7 +49,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for iterative jobs")
         configured = tempfile.mkdtemp(prefix="hitlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -68,7 +67,8 @@ class Scratch:
     ``keep`` writes a DataFrame and reads it back, which cuts both the lineage and the logical
     plan (the read-back table is a plain file relation, so later plans stay small and adaptive
     execution re-plans them cheaply). Keeping a new table under a name used before removes that
-    older table, which is only ever one this object wrote itself; ``close`` removes the rest.
+    older table, which is only ever one this object wrote itself. ``close`` removes the others, but
+    for those that a result still reads.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -76,11 +76,13 @@ class Scratch:
         self.root = work_dir(spark, name)
         self._count = 0
         self._named: dict[str, str] = {}
+        self._written: set[str] = set()
 
     def keep(self, df, name: str | None = None):
         path = f"{self.root}/{self._count:05d}"
         self._count += 1
         df.write.parquet(path)
+        self._written.add(path)
         if name is not None:
             old = self._named.get(name)
             self._named[name] = path
@@ -88,7 +90,15 @@ class Scratch:
                 self._remove(old)
         return self.spark.read.parquet(path)
 
+    def close(self, *results) -> None:
+        """Remove this job's tables, except those that the given DataFrames read."""
+        used = {f.rsplit("/", 1)[0].split(":")[-1].lstrip("/") for df in results for f in df.inputFiles()}
+        for path in sorted(self._written):
+            if path.split(":")[-1].lstrip("/") not in used:
+                self._remove(path)
+
     def _remove(self, path: str) -> None:
+        self._written.discard(path)
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
