@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlens.llm import language_id, packing, personal_data, token_store
+from hitlens.llm import decontamination, language_id, near_duplicates, nearest_vectors, packing, personal_data, quality, token_store, toxicity
 from hitlens.llm.pieces import tokenizer_path
 from hitlens.session import work_dir
 from hitlens.sources.tables import table
@@ -34,3 +34,33 @@ def token_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     return personal_data.scan(table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels: doc_id, held_out, score, predicted."""
+    docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    held_out = language_id.held_out(F.col("doc_id"), 3, 1)
+    model = toxicity.learn(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items found in documents: doc_id, item_id, score, overlap."""
+    return decontamination.contaminated(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document: doc_id, class_id, n_links."""
+    return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expected grade of every document: 0 poor, 1 well written but toxic, 2 well written and clean."""
+    labels = table(spark, sf_dir, "labels").select("doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
+    docs = table(spark, sf_dir, "documents")
+    return quality.grade(docs, quality.learn(docs, labels))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth vector id, among all others."""
+    return nearest_vectors.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)

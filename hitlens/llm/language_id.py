@@ -24,6 +24,8 @@ DOCUMENTS, SAMPLE_CHARS = 240, 200
 BLOCK = 128
 #: Letters told apart; rarer ones count as one.
 ALPHABET = 46
+#: Text that needs more bits per letter than this under every language is in none of them.
+MOST_BITS, SHORT = 6.0, 100
 #: Given to texts without a letter.
 UNKNOWN = "und"
 
@@ -190,6 +192,24 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, bits_per_letter double")
 
 
+def accepted(text: Column, model: LanguageModel, most_bits: float = MOST_BITS) -> Column:
+    """True for texts in a learned language: those with letters that fit one of them.
+
+    Texts of fewer than SHORT letters are too short to tell that they fit none, and are accepted.
+    """
+
+    @F.pandas_udf("boolean")
+    def fits(texts):
+        out = []
+        for a in range(0, len(texts), 300):
+            part = texts.iloc[a : a + 300].tolist()
+            costs, letters = model.costs(part)
+            out.append((letters > 0) & ((letters < SHORT) | (costs.min(1) <= most_bits)))
+        return type(texts)(np.concatenate(out) if out else np.zeros(0, bool))
+
+    return fits(text)
+
+
 def held_out(doc_id: Column, parts: int, part: int) -> Column:
     """True for documents of the fold that models never learn from."""
     return F.crc32(doc_id.cast("string")) % parts == part
