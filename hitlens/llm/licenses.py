@@ -32,6 +32,7 @@ TEMPLATES = {
 LEAST = 0.45
 #: Names of files that speak for their whole folder.
 FOLDER_FILES = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
+_HINTS = ("icen", "ICEN", "ights reserved", "ermission is hereby")
 _CUE = re.compile(r"[Ll]icen[sc]|LICEN[SC]E|[Rr]ights reserved|[Pp]ermission is hereby")
 
 
@@ -57,7 +58,7 @@ def _index() -> tuple[dict, dict[str, dict]]:
 
 def statements(text: str) -> Iterator[str]:
     """Sentences of the lines that speak of licensing."""
-    at = 0
+    at = 0 if any(hint in text for hint in _HINTS) else len(text)  # most texts have none, which this tells fastest
     while cue := _CUE.search(text, at):
         start, at = text.rfind("\n", at, cue.start()) + 1, text.find("\n", cue.end())
         at = len(text) if at < 0 else at
