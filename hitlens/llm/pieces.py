@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Distinct pieces a worker remembers before it starts afresh.
-MEMORY = 300_000
+MEMORY = 800_000
 #: Texts are encoded in runs of about so many characters.
-RUN_CHARS = 1_500_000
+RUN_CHARS = 3_000_000
 #: Stands before a piece that begins a text and so has no blank before it.
 HEAD = "\ue000"
 

@@ -89,7 +89,7 @@ class ToxicityModel:
         codes, bounds = _letters(points, starts, self.classes)
         value, place = self.word_values(np.concatenate([np.zeros(1, np.uint8), codes]))
         first = np.searchsorted(place, bounds)
-        highest = np.full(len(texts), -np.inf)
+        highest = np.zeros(len(texts))
         some = first[1:] > first[:-1]
         if some.any():
             highest[some] = np.maximum.reduceat(value, first[:-1][some])
