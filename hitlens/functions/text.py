@@ -32,13 +32,6 @@ def _shortest(x: float) -> str:
     return text
 
 
-@pandas_udf(StringType())
-def double_text(values: pd.Series) -> pd.Series:
-    """Shortest decimal that reads back as the same double, never in exponent form, with at least
-    one digit after the point: 0.0, 0.75, 1.05, 0.44999999999999996, 0.000012."""
-    return values.map(lambda v: None if pd.isna(v) else _shortest(float(v)))
-
-
 def joined_doubles_text(sep: str, trailing: bool):
     """A vectorized function of an array<double> column that joins its values as shortest decimals
     with ``sep`` between them (and after the last one when ``trailing``)."""

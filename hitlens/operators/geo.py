@@ -47,7 +47,10 @@ def decode_geo_responses(responses: DataFrame) -> DataFrame:
     metro_code an integer (an integral JSON number); a missing key, JSON null or a value of another JSON type gives null.
     body_ip is the body's own ip field; ``ip`` is the address that was looked up.
     """
-    parsed = responses.where(F.col("http_status") == 200).select(
+    # The parser ignores what follows a complete value; inside brackets and as a field's value it can't.
+    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"x":'), "body", F.lit("}"))).isNotNull()
+    parsed = responses.where((F.col("http_status") == 200) & whole).select(
         "response_id", "ip", "fetched_at", F.try_parse_json("body").alias("_v"))
     objects = parsed.where(F.schema_of_variant("_v").startswith("OBJECT"))
     v = F.col("_v")

@@ -7,7 +7,7 @@ always come with a total order, so they plan as a top-k and are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Defaults of the loaded-log report: addresses with more than this many requests are frequent,
@@ -170,3 +170,39 @@ def overview_from_aggregates(agg: DataFrame, threshold: int = FREQUENT_THRESHOLD
     traffic = labels.join(F.broadcast(values), "label", "left").select(
         F.lit("traffic").alias("section"), "label", F.col("value").cast("bigint").alias("value"))
     return distinct.unionByName(frequent).unionByName(status).unionByName(traffic)
+
+
+def endpoint_traffic(reqs: DataFrame) -> DataFrame:
+    """path, requests, distinct_ips, bytes, place: traffic per endpoint without its query string.
+
+    Requests are counted per path and address first, so a popular path is no hot group. ``place`` is 1
+    plus the number of paths with more requests; it is ranked over the few different request counts.
+    """
+    path = F.substring_index("endpoint", "?", 1).alias("path")
+    per_ip = reqs.groupBy(path, "ip").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("content_size").cast("decimal(38,0)")).alias("b"))
+    paths = per_ip.groupBy("path").agg(
+        F.sum("n").alias("requests"), F.count("ip").alias("distinct_ips"), F.sum("b").cast("decimal(38,0)").alias("bytes"))
+    levels = paths.groupBy("requests").agg(F.count(F.lit(1)).alias("paths"))
+    above = Window.orderBy(F.col("requests").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    places = levels.select("requests", (1 + F.coalesce(F.sum("paths").over(above), F.lit(0))).cast("bigint").alias("place"))
+    return paths.join(places, "requests").select("path", "requests", "distinct_ips", "bytes", "place")
+
+
+def hourly_status_classes(reqs: DataFrame, files: DataFrame) -> DataFrame:
+    """hour, server, status_class, requests: requests per UTC hour, server and first digit of the status ('5xx')."""
+    seconds = F.floor(F.unix_timestamp("ts") / 3600) * 3600
+    status_class = F.concat(F.floor(F.col("status") / 100).cast("string"), F.lit("xx"))
+    per_file = reqs.groupBy("file_name", F.timestamp_seconds(seconds).alias("hour"), status_class.alias("status_class")).agg(F.count(F.lit(1)).alias("n"))
+    servers = files.select("file_name", "server")
+    return per_file.join(servers, "file_name", "left").groupBy("hour", "server", "status_class").agg(F.sum("n").alias("requests"))
+
+
+def late_lines_by_file(reqs: DataFrame) -> DataFrame:
+    """file_name, timed_lines, late_lines, max_step_back: lines stamped earlier than the timed line before them.
+
+    Log files have a bounded size, so each is put in order by itself.
+    """
+    before = F.lag("ts").over(Window.partitionBy("file_name").orderBy("line_no"))
+    back = F.unix_timestamp("before") - F.unix_timestamp("ts")
+    return reqs.where("ts IS NOT NULL").select("file_name", "ts", before.alias("before")).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("timed_lines"), F.count(F.when(back > 0, 1)).alias("late_lines"), F.max(F.when(back > 0, back)).alias("max_step_back"))

@@ -126,3 +126,25 @@ SELECT a.file_name,
   coalesce(j.bad_size, 0) AS bad_size, coalesce(p.null_ts, 0) AS null_ts
 FROM all_files a LEFT JOIN parsed_rows p USING (file_name) LEFT JOIN rejected_rows j USING (file_name)
 """
+
+ENDPOINT_TRAFFIC = PARSED_REQUESTS + """
+, paths AS (
+  SELECT split_part(endpoint, '?', 1) AS path, count(*) AS requests, count(DISTINCT ip) AS distinct_ips,
+         CAST(sum(content_size) AS DECIMAL(38, 0)) AS bytes
+  FROM requests GROUP BY 1)
+SELECT *, rank() OVER (ORDER BY requests DESC) AS place FROM paths
+"""
+
+HOURLY_STATUS_CLASSES = PARSED_REQUESTS + """
+SELECT date_trunc('hour', r.ts) AS hour, f.server, (r.status // 100) || 'xx' AS status_class, count(*) AS requests
+FROM requests r LEFT JOIN log_files f USING (file_name) GROUP BY ALL
+"""
+
+LATE_LINES_BY_FILE = PARSED_REQUESTS + """
+, steps AS (
+  SELECT file_name, epoch(lag(ts) OVER (PARTITION BY file_name ORDER BY line_no)) - epoch(ts) AS back
+  FROM requests WHERE ts IS NOT NULL)
+SELECT file_name, count(*) AS timed_lines, count(*) FILTER (back > 0) AS late_lines,
+       CAST(max(back) FILTER (back > 0) AS BIGINT) AS max_step_back
+FROM steps GROUP BY file_name
+"""

@@ -31,8 +31,6 @@ KEYS = ["ip", "content_size", "endpoint", "clock_key"]
 WEIGHTS = [0.75, 0.3, 0.8, 0.15]
 SIMILARITY_COLUMNS = ["line_no"] + KEYS
 
-# Landmark bases above this many requests are refused rather than silently sampled.
-MAX_BASIS = 2000
 
 
 def mask_score(mask: int) -> float:
@@ -112,20 +110,18 @@ def similarity_levels(cleaned: DataFrame) -> DataFrame:
     """score, cells: how many cells of the request x basis matrix hold each score.
 
     Rows are all N cleaned requests, columns all but the first (by line_no), self cells included.
-    For every key set U, ``cube`` gives the groups agreeing on U; summing rows x basis rows over
-    them counts cells agreeing on at least U (groups with a null clock agree on nothing).
+    Equal requests are counted first, so ``cube`` copies groups, not requests. For every key set U it
+    gives the groups agreeing on U; summing rows x rows over them, less the first request's column,
+    counts cells agreeing on at least U (groups with a null clock agree on nothing).
     Inclusion-exclusion over the 16 sets turns these into cells agreeing on exactly U, and each
     exact set has its own score.
     """
-    first_id = cleaned.agg(F.min("line_no")).scalar()
-    base = cleaned.select(*KEYS, F.when(F.col("line_no") == first_id, 0).otherwise(1).alias("_basis"))
-    cubed = base.cube(*KEYS).agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("_basis").alias("_cols"),
-        F.grouping_id(*KEYS).alias("_gid"))
+    equal = cleaned.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first"))
+    cubed = equal.cube(*KEYS).agg(F.sum("_n").alias("_rows"), F.min("_first").alias("_first"), F.grouping_id(*KEYS).alias("_gid"))
     # grouping_id has bit (3 - i) set when KEYS[i] is *not* grouped; a grouped null clock agrees on nothing.
-    grouped_clock = (F.col("_gid").bitwiseAND(1) == 0)
-    usable = cubed.where(~(grouped_clock & F.col("clock_key").isNull()))
-    at_least = usable.groupBy("_gid").agg(F.sum(F.col("_rows") * F.col("_cols")).alias("_cells"))
+    no_clock = (F.col("_gid").bitwiseAND(1) == 0) & F.col("clock_key").isNull()
+    rows = F.when(no_clock, 0).otherwise(F.col("_rows"))
+    at_least = cubed.groupBy("_gid").agg((F.sum(rows * rows) - F.min_by(rows, "_first")).alias("_cells"))
     at_least = at_least.select(
         sum(((15 - F.col("_gid")).bitwiseAND(1 << (3 - i)) != 0).cast("int") * F.lit(1 << i) for i in range(4)).alias("_u"),
         "_cells")
@@ -142,8 +138,6 @@ def similarity_levels(cleaned: DataFrame) -> DataFrame:
 def choose_landmarks(cleaned: DataFrame, count: int) -> DataFrame:
     """``count`` cleaned requests with pairwise different keys, spread over the whole log by a
     hash of line_no (deterministic), as a basis for landmark vectors."""
-    if count > MAX_BASIS:
-        raise ValueError(f"a landmark basis is limited to {MAX_BASIS} requests")
     firsts = cleaned.groupBy(*KEYS).agg(F.min("line_no").alias("line_no"))
     return (firsts.orderBy(F.xxhash64("line_no"), "line_no").limit(count)
             .select(*SIMILARITY_COLUMNS).orderBy("line_no"))
@@ -152,12 +146,10 @@ def choose_landmarks(cleaned: DataFrame, count: int) -> DataFrame:
 def landmark_vectors(cleaned: DataFrame, basis: DataFrame) -> DataFrame:
     """row_id, features: each cleaned request's scores against every basis request (line_no order).
 
-    The basis must be small: it is checked against MAX_BASIS, collected once and inlined into the
-    plan as a literal array, so the per-row work is one JVM-side ``transform``.
+    The basis, as small as the caller chose it, is collected once and inlined into the plan as a
+    literal array, so the per-row work is one JVM-side ``transform``.
     """
-    rows = basis.orderBy("line_no").limit(MAX_BASIS + 1).collect()
-    if len(rows) > MAX_BASIS:
-        raise ValueError(f"a basis of more than {MAX_BASIS} requests is refused; pass landmarks instead")
+    rows = basis.orderBy("line_no").collect()
     lit_basis = F.array(*[F.struct(*[F.lit(getattr(r, k)).alias(k) for k in KEYS]) for r in rows]) if rows else \
         F.array().cast("array<struct<ip:string,content_size:bigint,endpoint:string,clock_key:int>>")
 

@@ -1,35 +1,22 @@
-"""Bounded-memory estimates over very large logs.
+"""Bounded-memory estimates over very large logs, from Spark's mergeable sketches.
 
-* ``approx_distinct_ips``: HyperLogLog++ (Spark's ``approx_count_distinct``); repeats of a value
-  never change a register, so repeated requests cannot raise the estimate.
-* ``heavy_hitters``: Misra-Gries summaries. Each task keeps at most ``capacity`` counters while it
-  streams its Arrow batches; the summaries are then merged by summing counters per address and
-  subtracting the (capacity + 1)-th largest sum. The merged counters undercount each address by at
-  most N / (capacity + 1) (Agarwal et al., "Mergeable summaries", 2012), which fixes the capacity
-  needed for a given share and error.
+* ``approx_distinct_ips``: HyperLogLog++ (``approx_count_distinct``); repeats of a value never change a
+  register, so repeated requests cannot raise the estimate.
+* ``heavy_hitters``: frequent-items summaries (``approx_top_k``), one per task, merged in one pass.
 """
 
 from __future__ import annotations
 
-import sys
-
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Functions of this module run inside Python workers; shipping them by value lets executors run
-# them without the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Relative standard error of the distinct-count sketch (1%: a 5% error is five standard errors).
 DISTINCT_RSD = 0.01
 HEAVY_SHARE = 0.005
-# Largest allowed error of a heavy-hitter count, as a fraction of all requests.
-HEAVY_COUNT_ERROR = 0.001
+# Values a summary tracks; a count is off by at most about 3.5 / HEAVY_TRACKED of all rows.
+HEAVY_TRACKED = 16384
 
 
 def approx_distinct_ips(reqs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -37,51 +24,13 @@ def approx_distinct_ips(reqs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame
     return reqs.agg(F.approx_count_distinct("ip", rsd).cast("bigint").alias("distinct_ips"))
 
 
-def summary_capacity(share: float, count_error: float = HEAVY_COUNT_ERROR) -> int:
-    """Counters per summary so that the undercount N / (capacity + 1) is at most
-    min(count_error, share / 10) * N."""
-    return int(math.ceil(max(1.0 / count_error, 10.0 / share)))
-
-
-def _reduce(counts: dict, capacity: int) -> dict:
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def _summaries(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            for key, n in batch["key"].value_counts(dropna=False).items():
-                counts[key] = counts.get(key, 0) + int(n)
-            counts = _reduce(counts, capacity)
-        rows = [(k, v, False) for k, v in counts.items()]
-        rows.append((None, seen, True))
-        yield pd.DataFrame(rows, columns=["key", "count", "is_total"])
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float = HEAVY_SHARE,
-                  count_error: float = HEAVY_COUNT_ERROR) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float = HEAVY_SHARE, tracked: int = HEAVY_TRACKED) -> DataFrame:
     """``column`` values whose count is at least ``share`` of all rows, with approximate counts.
 
-    Guarantees: every value with at least share * N rows is reported; none with fewer than
-    0.9 * share * N is; each reported count is below the true count by at most count_error * N.
+    Every value with at least share * N rows is reported, and none with fewer than 0.9 * share * N.
+    Fewer than 1.1 / share values can reach that, so the summary is asked for no more.
     """
-    capacity = summary_capacity(share, count_error)
-    summaries = df.select(F.col(column).cast("string").alias("key")).mapInPandas(
-        _summaries(capacity), "key string, count long, is_total boolean")
-    merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias("count"))
-    total = merged.where("is_total").agg(F.sum("count")).scalar()
-    counters = merged.where(~F.col("is_total")).select("key", "count")
-    cut = counters.orderBy(F.col("count").desc(), "key").offset(capacity).limit(1).agg(
-        F.coalesce(F.max("count"), F.lit(0))).scalar()
-    est = counters.select("key", (F.col("count") - cut).alias("estimate"))
-    error_bound = total / F.lit(float(capacity + 1))
-    return (est.where(F.col("estimate") >= F.lit(share) * total - error_bound)
-            .select(F.col("key").alias(column), F.col("estimate").cast("bigint").alias("requests")))
+    most = math.ceil(1.25 / share)
+    top = df.agg(F.expr(f"approx_top_k({column}, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= 0.95 * share * F.col("n"))
+            .select(F.col("t.item").alias(column), F.col("t.count").cast("bigint").alias("requests")))

@@ -121,3 +121,15 @@ def approx_heavy_hitter_ips(spark: SparkSession, base: str, share: float = 0.005
     from hitlens.operators import sketches
 
     return sketches.heavy_hitters(parsed_requests(spark, base), "ip", share)
+
+
+def endpoint_traffic(spark: SparkSession, base: str) -> DataFrame:
+    return reports.endpoint_traffic(parsed_requests(spark, base))
+
+
+def hourly_status_classes(spark: SparkSession, base: str) -> DataFrame:
+    return reports.hourly_status_classes(parsed_requests(spark, base), tables.table(spark, base, "log_files"))
+
+
+def late_lines_by_file(spark: SparkSession, base: str) -> DataFrame:
+    return reports.late_lines_by_file(parsed_requests(spark, base))

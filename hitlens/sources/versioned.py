@@ -8,8 +8,6 @@ every committed batch, so replaying a batch after a failure overwrites it instea
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,6 +54,3 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.option("basePath", table_dir).parquet(*[folder(table_dir, n, "batch") for n in numbers])
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -149,11 +149,13 @@ def test_projection_matches_dense(spark):
 
 
 def test_shuffle_path_equals_broadcast_path(spark):
-    # A zero budget forces the per-feature lookups through shuffle joins, as for very large logs.
+    # Without a threshold the per-feature lookups are shuffle joins, as for very large logs.
     cleaned = cleaned_of(spark, random_log(41, 45))
     results = []
-    for budget in (RK.BROADCAST_BUDGET, 0):
-        space = RK.SimilaritySpace(cleaned, broadcast_budget=budget)
+    for threshold in ("10m", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        space = RK.SimilaritySpace(cleaned)
         fit = space.lloyd([RK.Run(space.seeds(4))])
         results.append(sorted((r.id, r.a_0, round(r.d_0, 9)) for r in fit.assignment.collect()))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert results[0] == results[1]

@@ -1,4 +1,3 @@
-import pytest
 
 from hitlens.functions import text
 from hitlens.operators import similarity as S
@@ -38,5 +37,3 @@ def test_landmark_vectors_match_scores(spark):
         row = [x for x in cleaned.collect() if x.line_no == r.row_id][0]
         keys = (row.ip, row.content_size, row.endpoint, row.clock_key)
         assert list(r.features) == [D.score(keys, b[1:]) for b in brows]
-    with pytest.raises(ValueError):
-        S.choose_landmarks(cleaned, S.MAX_BASIS + 1)
