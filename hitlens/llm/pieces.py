@@ -10,6 +10,7 @@ most ``MEMORY`` pieces and starts afresh beyond that, which costs time but never
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ HEAD = "\ue000"
 
 # A blank between white space is part of a longer run, which is cut as one; such texts go whole.
 _BLANK_RUN = r"[\s\v\x{85}\p{Z}] (?:[\s\v\x{85}\p{Z}]|$)|" + HEAD
+# A word that every tokenizer here keeps whole, and signs after it that are one more word.
+_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]*)").fullmatch
 _encoders: dict[tuple[str, bool], "PieceEncoder"] = {}
 
 
@@ -52,6 +55,11 @@ class PieceEncoder:
         # A mark between pieces that always is one token of its own.
         self.mark = "\t" if keeps_blanks else " 0"
         self.mark_id = self.tokenizer.encode(self.mark.strip(" "), add_special_tokens=False).ids[0]
+        # What the tokenizer makes of the blank and the capitals of a word before it merges characters.
+        normalizer, word = self.tokenizer.normalizer, " Ab"
+        word = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)[0][0]
+        self.model, self.head, self.lowers = self.tokenizer.model, word[:-2], word.endswith("ab")
+        self.signs: dict[str, list[int]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -61,12 +69,25 @@ class PieceEncoder:
         self.used = 0
 
     def _add(self, pieces: list[str]) -> None:
-        """Encodes new pieces: those that leave the mark alone in joint texts, the others one by one."""
+        """Encodes new pieces: plain words by the merges alone, those that leave the mark alone in joint texts, the others one by one."""
         joint = self.mark + " "
-        plain, rest = [], []
+        words, plain, rest = [], [], []
+        merged: list[int] = []
+        lengths: list[int] = []
         for p in pieces:
-            (rest if self.mark[-1] in p or not p or p[0] == HEAD or p[-1].isspace() else plain).append(p)
-        ids, sizes = [], []
+            if word := _WORD(p):
+                stem, signs = word.groups()
+                own = [t.id for t in self.model.tokenize(self.head + (stem.lower() if self.lowers else stem))]
+                if signs:
+                    if signs not in self.signs:
+                        self.signs[signs] = self.tokenizer.encode(signs, add_special_tokens=False).ids
+                    own += self.signs[signs]
+                words.append(p)
+                merged += own
+                lengths.append(len(own))
+            else:
+                (rest if self.mark[-1] in p or not p or p[0] == HEAD or p[-1].isspace() else plain).append(p)
+        ids, sizes = [np.array(merged, np.uint32)], [np.array(lengths, np.int64)]
         for at in range(0, len(plain), 5000):
             text = " " + joint.join(plain[at : at + 5000]) + self.mark
             got = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -86,7 +107,7 @@ class PieceEncoder:
             self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) // 2 + int(ends[-1] - self.used), np.uint32)])
         self.ids[self.used : ends[-1]] = np.concatenate(ids)
         self.used = int(ends[-1])
-        self.known.update(zip(plain + rest, range(first, first + n)))
+        self.known.update(zip(words + plain + rest, range(first, first + n)))
 
     def _numbers(self, pieces: list[str]) -> np.ndarray:
         """Places of the pieces in this encoder's memory, where new ones are added."""
