@@ -111,12 +111,12 @@ def log_overview_report(reqs: DataFrame, threshold: int = FREQUENT_THRESHOLD, li
 def frequent_ip_status_counts(reqs: DataFrame, threshold: int = FREQUENT_THRESHOLD) -> DataFrame:
     """ip, status, requests for the requests of frequent addresses.
 
-    Counting per (ip, status) first and filtering by the per-ip total afterwards avoids joining the
-    request table back to the frequent list: the join runs over grouped rows only.
+    Requests are counted per (ip, status) first; an address then carries its few status counts along
+    while its total is compared, so the log is read once and nothing is joined.
     """
     per_pair = reqs.groupBy("ip", "status").agg(F.count(F.lit(1)).alias("requests"))
-    totals = per_pair.groupBy("ip").agg(F.sum("requests").alias("_total")).where(F.col("_total") > F.lit(threshold))
-    return per_pair.join(totals, "ip", "left_semi")
+    per_ip = per_pair.groupBy("ip").agg(F.sum("requests").alias("_total"), F.collect_list(F.struct("status", "requests")).alias("_codes"))
+    return per_ip.where(F.col("_total") > F.lit(threshold)).select("ip", F.inline("_codes"))
 
 
 def server_traffic_stats(reqs: DataFrame, files: DataFrame) -> DataFrame:

@@ -46,10 +46,10 @@ def hundredths(score: Column) -> Column:
     return F.round(score * 100).cast("int")
 
 
-def similarity_input(reqs: DataFrame) -> DataFrame:
-    """Cleaned requests with the four similarity keys: line_no, ip, content_size, endpoint, clock_key."""
+def similarity_input(reqs: DataFrame, *others: str) -> DataFrame:
+    """Cleaned requests with the four similarity keys: line_no, ip, content_size, endpoint, clock_key, and ``others``."""
     return reports.clean_requests(reqs).select(
-        "line_no", "ip", "content_size", "endpoint", grammar.clock_key(F.col("ts")).alias("clock_key"))
+        "line_no", "ip", "content_size", "endpoint", grammar.clock_key(F.col("ts")).alias("clock_key"), *others)
 
 
 def pair_score(left: str, right: str) -> Column:

@@ -26,10 +26,12 @@ def processed_files(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return _manifest(spark, state_dir)
 
 
-def run_once(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir: str, cutoff, stop_before_commit: bool = False) -> int:
+def run_once(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir: str, cutoff, stop_before_commit: bool = False,
+             store=None) -> int:
     """Process files that arrived up to ``cutoff`` and are not yet committed; return the run number
     (0 when there was nothing to do). ``stop_before_commit`` leaves the run uncommitted, as a stop
-    after the data write would."""
+    after the data write would. ``store(lines, folder)`` writes the run's data; by default requests and
+    rejected lines."""
     runs = versioned.committed(spark, f"{state_dir}/manifest", "batch")
     run_no = (runs[-1] + 1) if runs else 1
     done = _manifest(spark, state_dir)
@@ -41,14 +43,19 @@ def run_once(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir:
     if pending.isEmpty():
         return 0
     to_read = lines.join(pending.where(F.col("status") == "read").select("file_name"), "file_name", "left_semi")
-    sinks.write_ingested(spark, to_read, versioned.folder(f"{state_dir}/data", run_no, "batch"), mode="overwrite")
+    data = versioned.folder(f"{state_dir}/data", run_no, "batch")
+    if store:
+        store(to_read, data)
+    else:
+        sinks.write_ingested(spark, to_read, data, mode="overwrite")
     if stop_before_commit:
         return run_no
     versioned.commit(pending.withColumn("run", F.lit(run_no)), f"{state_dir}/manifest", run_no, "batch")
     return run_no
 
 
-def _committed_data(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def committed_data(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """What all committed runs stored."""
     runs = versioned.committed(spark, f"{state_dir}/manifest", "batch")
     if not runs:
         return None
@@ -57,7 +64,7 @@ def _committed_data(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def ingested_requests(spark: SparkSession, state_dir: str) -> DataFrame:
-    data = _committed_data(spark, state_dir)
+    data = committed_data(spark, state_dir)
     if data is None:
         return spark.createDataFrame([], "line_no bigint, file_name string, ip string, client_id string, user_id string, "
                                          "ts_raw string, ts timestamp, method string, endpoint string, protocol string, "
@@ -66,7 +73,7 @@ def ingested_requests(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    data = _committed_data(spark, state_dir)
+    data = committed_data(spark, state_dir)
     if data is None:
         return None
     return data.where(F.col("outcome") != sinks.PARSED).select(

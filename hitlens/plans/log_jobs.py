@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.functions import grammar, text
-from hitlens.operators import ingest, reports
-from hitlens.session import work_dir
+from hitlens.operators import clients, ingest, reports
+from hitlens.session import Scratch, work_dir
 from hitlens.sources import sinks, tables
 
 
@@ -28,6 +28,18 @@ def ingest_access_logs(spark: SparkSession, base: str, out_dir: str | None = Non
     return sinks.read_requests(spark, out_dir)
 
 
+def load_log_text_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the log text files in ``folder``, store requests and quarantined lines, return the stored requests.
+
+    position is a line's place in its file, from 1. ``sinks.read_quarantine`` reads the rejected lines
+    back, with the position as line_no.
+    """
+    out_dir = out_dir or work_dir(spark, "text-ingest")
+    sinks.write_ingested(spark, tables.read_log_text(spark, folder), out_dir)
+    return sinks.read_requests(spark, out_dir).select(
+        "file_name", F.col("line_no").alias("position"), *[c for c in ingest.REQUEST_COLUMNS if c not in ("line_no", "file_name")])
+
+
 def rejected_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines of readable log files that do not parse, with reason 'no_match' or 'bad_size'."""
     return ingest.rejected(tables.readable_log_lines(spark, base))
@@ -78,8 +90,6 @@ def log_overview_report(spark: SparkSession, base: str) -> DataFrame:
     """The loaded-log report. The lines are parsed once: one grouping-sets aggregation gives the
     per-address, per-status and total figures, kept as a small table from which the four sections
     are cut."""
-    from hitlens.session import Scratch
-
     agg = Scratch(spark, "overview").keep(reports.report_aggregates(parsed_requests(spark, base)))
     return reports.overview_from_aggregates(agg)
 
@@ -133,3 +143,16 @@ def hourly_status_classes(spark: SparkSession, base: str) -> DataFrame:
 
 def late_lines_by_file(spark: SparkSession, base: str) -> DataFrame:
     return reports.late_lines_by_file(parsed_requests(spark, base))
+
+
+def client_visits(spark: SparkSession, base: str) -> DataFrame:
+    return clients.client_visits(parsed_requests(spark, base))
+
+
+def client_peak_rates(spark: SparkSession, base: str) -> DataFrame:
+    return clients.client_peak_rates(parsed_requests(spark, base))
+
+
+def client_behavior_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Kinds of client behaviour; the features are stored once, as fitting reads them many times."""
+    return clients.client_behavior_clusters(Scratch(spark, "client-features").keep(clients.client_features(parsed_requests(spark, base))))

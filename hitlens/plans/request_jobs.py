@@ -59,9 +59,7 @@ class RequestClustering:
         """cluster_no, basis_line_no, value for every cluster with members and every basis request."""
         occ = self._occupied()
         coords = self.space.coordinates(self.fit.shares, [s for s, _ in occ])
-        basis_ids = self.space.points.where("basis").select("id")
-        full = basis_ids.join(coords, "id", "left")
-        return full.select(F.col("id").alias("basis_line_no"), F.explode(F.array(*[
+        return coords.select(F.col("id").alias("basis_line_no"), F.explode(F.array(*[
             F.struct(F.lit(no).alias("cluster_no"), F.coalesce(F.col(f"c_{s}"), F.lit(0.0)).alias("value"))
             for s, no in occ])).alias("x")).select("x.cluster_no", "basis_line_no", "x.value")
 
@@ -84,17 +82,17 @@ def request_kmeans_clustering(spark: SparkSession, base: str, export_dir: str |
                               store_dir: str | None = None) -> DataFrame:
     """Clusters of cleaned requests (k = 5, at most 20 iterations): members, last coordinate, cost.
 
-    With ``store_dir`` the sparse similarity features are stored for reuse; with ``export_dir`` the
-    centroid file (cluster_no, a tab, last_coordinate; no header) is written.
+    The centroid file (cluster_no, a tab, last_coordinate; no header) is written to ``export_dir``, by
+    default a new folder beside the job's other tables. With ``store_dir`` the sparse similarity features
+    are stored too.
     """
     fitted = fit_request_kmeans(cleaned_similarity_input(spark, base))
     if fitted is None:
         return _empty(spark, SUMMARY_SCHEMA)
     if store_dir:
         fitted.space.features.write.mode("overwrite").parquet(store_dir)
-    summary = fitted.summary()
-    if export_dir:
-        sinks.write_tsv(summary.select("cluster_no", "last_coordinate").coalesce(1), "cluster_no", export_dir)
+    summary = fitted.space.scratch.keep(fitted.summary())
+    sinks.write_tsv(summary.select("cluster_no", "last_coordinate").coalesce(1), "cluster_no", export_dir or f"{fitted.space.scratch.root}/centroids")
     return summary
 
 
@@ -248,7 +246,7 @@ def assign_new_requests(spark: SparkSession, base: str, new_share: float = 0.25,
     """
     files = tables.table(spark, base, "log_files")
     earlier, new = split_by_arrival(files, new_share)
-    cleaned = cleaned_similarity_input(spark, base).join(parsed_requests(spark, base).select("line_no", "file_name"), "line_no")
+    cleaned = S.similarity_input(parsed_requests(spark, base), "file_name")
     fitted = fit_request_kmeans(cleaned.join(earlier, "file_name", "left_semi").select(*S.SIMILARITY_COLUMNS), k)
     if fitted is None:
         return _empty(spark, "line_no bigint, file_name string, cluster_no int, distance double")
