@@ -26,7 +26,7 @@ HEAD = "\ue000"
 # A blank between white space is part of a longer run, which is cut as one; such texts go whole.
 _BLANK_RUN = r"[\s\v\x{85}\p{Z}] (?:[\s\v\x{85}\p{Z}]|$)|" + HEAD
 # A word that every tokenizer here keeps whole, and signs after it that are one more word.
-_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]*)").fullmatch
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
 _encoders: dict[tuple[str, bool], "PieceEncoder"] = {}
 
 
@@ -59,6 +59,8 @@ class PieceEncoder:
         normalizer, word = self.tokenizer.normalizer, " Ab"
         word = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)[0][0]
         self.model, self.head, self.lowers = self.tokenizer.model, word[:-2], word.endswith("ab")
+        # The signs by which the merges know the bytes of letters with accents.
+        self.bytes = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.signs: dict[str, list[int]] = {}
         self._forget()
 
@@ -77,7 +79,11 @@ class PieceEncoder:
         for p in pieces:
             if word := _WORD(p):
                 stem, signs = word.groups()
-                own = [t.id for t in self.model.tokenize(self.head + (stem.lower() if self.lowers else stem))]
+                if self.lowers:
+                    stem = stem.lower()
+                if not stem.isascii():
+                    stem = stem.translate(self.bytes)
+                own = [t.id for t in self.model.tokenize(self.head + stem)]
                 if signs:
                     if signs not in self.signs:
                         self.signs[signs] = self.tokenizer.encode(signs, add_special_tokens=False).ids
