@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitlens.sources import geo_store, versioned
+from hitlens.operators import geo
+from hitlens.sources import versioned
 
 RESPONSE_SCHEMA = "response_id bigint, ip string, fetched_at timestamp, http_status int, body string"
 
 
 def geo_cache_stream(spark: SparkSession, landing_dir: str, cache_dir: str, checkpoint: str,
                      files_per_trigger: int = 1) -> None:
-    """Merge each micro-batch of answers into the versioned cache as version batch_id + 1.
+    """Store the records of each micro-batch of answers under its batch id, one per address.
 
-    The merge keeps, per address, the usable answer with the greatest (fetched_at, response_id), so
+    The cache is the latest of them: it keeps, per address, the usable answer with the greatest (fetched_at, response_id), so
     late answers with older times never replace newer records, and failed or unparseable answers
-    change nothing. A replayed batch finds its version committed and is skipped.
+    change nothing. A replayed batch writes its own records again.
     """
     stream = (spark.readStream.schema(RESPONSE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        geo_store.merge_into(batch.sparkSession, cache_dir, batch, version=batch_id + 1)
+        versioned.commit(geo.current_geo_records(batch), cache_dir, batch_id, "batch")
 
     query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
              .trigger(availableNow=True).start())
@@ -29,4 +30,5 @@ def geo_cache_stream(spark: SparkSession, landing_dir: str, cache_dir: str, chec
 
 
 def current_cache(spark: SparkSession, cache_dir: str) -> DataFrame | None:
-    return versioned.read_latest(spark, cache_dir)
+    records = versioned.read_batches(spark, cache_dir)
+    return None if records is None else geo.latest_per_ip(records)

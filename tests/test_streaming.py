@@ -6,6 +6,8 @@ import tempfile
 
 from hitlens.operators import ingest, reports
 from hitlens.plans import incremental
+from hitlens.sources import versioned
+from hitlens.streaming import geo as sgeo
 from hitlens.streaming import logs as slogs
 from tests.helpers import normalize, rows_of
 from tests.test_request_kmeans import random_log
@@ -59,7 +61,7 @@ def test_stream_ingest_and_counts_survive_restart(spark):
         slogs.frequent_ip_alerts(spark, landing, manifest, alerts, ck4, threshold=5)
     want = expected(lines)
     assert normalize(rows_of(slogs.stored_requests(spark, out))) == normalize(rows_of(want))
-    assert normalize(rows_of(slogs.latest_table(spark, counts).select("ip", "requests"))) == \
+    assert normalize(rows_of(slogs.latest_table(spark, counts, "ip").select("ip", "requests"))) == \
         normalize(rows_of(reports.requests_per_ip(want)))
     assert normalize(rows_of(slogs.traffic_from_table(slogs.latest_table(spark, traffic)))) == \
         normalize(rows_of(reports.traffic_summary(want)))
@@ -83,7 +85,31 @@ def test_replayed_batch_changes_nothing(spark):
     handler(b1, 1)
     handler(b1, 1)
     handler(b0, 0)
-    assert sorted(map(tuple, slogs.latest_table(spark, root).collect())) == [("a", 3), ("b", 2)]
+    assert sorted(map(tuple, slogs.latest_table(spark, root, "ip").collect())) == [("a", 3), ("b", 2)]
+
+
+def test_change_log_keeps_the_latest_rows_across_stored_wholes(spark):
+    root = tempfile.mkdtemp(prefix="hitlens-changes-")
+    assert versioned.read_changes(spark, root, ["ip"]) is None
+    for number, rows in enumerate(([("a", 1), (None, 2)], [("a", 3)], [("b", 4)], [(None, 5)], [("a", 6)])):
+        for _ in range(2):  # every batch is replayed once
+            versioned.append_changes(spark.createDataFrame(rows, "ip string, requests long"), root, number, ["ip"], whole_every=2)
+    assert versioned.committed(spark, root, "whole") == [1, 3]
+    assert set(map(tuple, versioned.read_changes(spark, root, ["ip"]).collect())) == {("a", 6), ("b", 4), (None, 5)}
+
+
+def test_geo_stream_keeps_latest_answers_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="hitlens-geo-")
+    day = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    # Made-up service answers: the newest usable one comes first, then an older one and a newer failure.
+    chunks = [[(2, "1.1.1.1", 5, 200, '{"city": "New"}')],
+              [(1, "1.1.1.1", 1, 200, '{"city": "Old"}'), (3, "1.1.1.1", 9, 200, '{"city": "Bad"} <html>'), (4, "2.2.2.2", 1, 200, '{"city": "Two"}')]]
+    for chunk in chunks:
+        rows = [(i, ip, day + datetime.timedelta(hours=h), status, body) for i, ip, h, status, body in chunk]
+        spark.createDataFrame(rows, sgeo.RESPONSE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        sgeo.geo_cache_stream(spark, f"{root}/landing", f"{root}/cache", f"{root}/ckpt")
+    got = sgeo.current_cache(spark, f"{root}/cache").select("ip", "city").collect()
+    assert set(map(tuple, got)) == {("1.1.1.1", "New"), ("2.2.2.2", "Two")}
 
 
 def test_incremental_runs_with_stops(spark):
