@@ -10,7 +10,7 @@ from hitlens.llm import packing, pieces, token_store
 
 BYTES, WORDS = pieces.tokenizer_path("byte_bpe_50k.json"), pieces.tokenizer_path("word_bpe_49k.json")
 # Made-up texts around blanks, marks and names of special tokens.
-ODD = [None, "", " ", "  ", "   a", "a   b", "a\n  b", " a \n b ", "x  y", "a\tb  ", "a 0 00", "<|endoftext|> b", "0", "é\r\n  q", "it's  we'll 's", "İ Σ ΑΣ", "日本 語", "\x1c a", "a b", "a b " * 3000]
+ODD = [None, "", " ", "  ", "   a", "a   b", "a\n  b", " a \n b ", "x  y", "a\tb  ", "a 0 00", "<|endoftext|> b", "0", "é\r\n  q", "it's  we'll 's", "İ Σ ΑΣ", "Él ÀÉÎ! ß a×b é÷ ñandú. Þð,", " É", "日本 語", "\x1c a", "a b", "a b " * 3000]
 
 
 @pytest.mark.parametrize(("path", "keeps_blanks"), [(BYTES, True), (WORDS, False)])
