@@ -24,8 +24,12 @@ DOCUMENTS, SAMPLE_CHARS = 240, 200
 BLOCK = 128
 #: Letters told apart; rarer ones count as one.
 ALPHABET = 46
-#: Text that needs more bits per letter than this under every language is in none of them.
-MOST_BITS, SHORT = 6.0, 100
+#: Text that needs more bits per letter than any labelled text outside the sample, by this margin, is in no learned language.
+MARGIN = 1.1
+#: Characters of each labelled text that are parsed to find that limit, and parts into which the sample is split for it.
+LIMIT_CHARS, FOLDS = 4000, 4
+#: Texts with fewer letters are too short to tell that they fit no language.
+SHORT = 100
 #: Given to texts without a letter.
 UNKNOWN = "und"
 
@@ -79,12 +83,16 @@ def suffix_automaton(codes: list[int], size: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Parsers of the learned languages; ``classes`` maps code points to letter classes (1: no letter)."""
+    """Parsers of the learned languages; ``classes`` maps code points to letter classes (1: no letter).
+
+    Texts in these languages need at most ``most_bits`` a letter.
+    """
 
     languages: list[str]
     classes: np.ndarray
     tables: list[np.ndarray]
     bits: list[float]
+    most_bits: float = np.inf
 
     def costs(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per letter of each text under each language (texts x languages), and the texts' letters."""
@@ -153,10 +161,27 @@ def build_model(samples: dict[str, list[str]]) -> LanguageModel:
     return LanguageModel(languages, rank, tables, bits)
 
 
-def learn(docs: DataFrame, documents: int = DOCUMENTS, chars: int = SAMPLE_CHARS) -> LanguageModel:
+def highest_bits(samples: dict[str, list[str]], texts: dict[str, list[str]]) -> float:
+    """Most bits per letter that any of ``texts`` needs when its own sample, at the same place, is not learned from.
+
+    Infinite if no text is long enough to tell.
+    """
+    most = []
+    for fold in range(FOLDS):
+        learned = {k: [t for i, t in enumerate(own) if i % FOLDS != fold] for k, own in samples.items()}
+        model = build_model({k: own for k, own in learned.items() if own})
+        others = [t for k in learned if learned[k] for t in texts[k][fold::FOLDS]]
+        if others:
+            costs, letters = model.costs(others)
+            most += costs.min(1)[letters >= SHORT].tolist()
+    return max(most, default=np.inf)
+
+
+def learn(docs: DataFrame, documents: int = DOCUMENTS, chars: int = SAMPLE_CHARS, limited: bool = False) -> LanguageModel:
     """Learns from ``docs`` (doc_id, text, lang): at most ``documents`` rows per language, ``chars`` characters of each.
 
     Rows without text or language teach nothing. Which rows and places are taken depends on the ids alone.
+    If ``limited``, the model also learns how many bits texts in its languages need at most.
     """
     known = docs.where("lang IS NOT NULL AND length(text) > 0").select(F.col("doc_id").cast("long"), "lang", "text")
     order = F.xxhash64("doc_id")
@@ -167,12 +192,17 @@ def learn(docs: DataFrame, documents: int = DOCUMENTS, chars: int = SAMPLE_CHARS
     for lang, part in share.items():  # a few times the rows needed, so that the ranking below stays small
         wanted |= (F.col("lang") == lang) & (F.pmod(order, F.lit(1 << 30)) < int(min(1, part) * (1 << 30)))
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1
-    some = known.where(wanted).select("lang", "doc_id", F.substring("text", place, F.lit(chars)).alias("part"))
+    some = known.where(wanted).select("lang", "doc_id", F.substring("text", place, F.lit(chars)).alias("part"), F.substring("text", 1, LIMIT_CHARS if limited else 0).alias("start"))
     ranked = some.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy(order, "part")))
     samples: dict[str, list[str]] = {}
+    texts: dict[str, list[str]] = {}
     for row in ranked.where(F.col("nth") <= documents).orderBy("lang", "nth").collect():
         samples.setdefault(row["lang"], []).append(row["part"])
-    return build_model(samples)
+        texts.setdefault(row["lang"], []).append(row["start"])
+    model = build_model(samples)
+    if limited:
+        model.most_bits = MARGIN * highest_bits(samples, texts)
+    return model
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -192,8 +222,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, bits_per_letter double")
 
 
-def accepted(text: Column, model: LanguageModel, most_bits: float = MOST_BITS) -> Column:
-    """True for texts in a learned language: those with letters that fit one of them.
+def accepted(text: Column, model: LanguageModel) -> Column:
+    """True for texts in a learned language: those with letters that need at most the model's ``most_bits``.
 
     Texts of fewer than SHORT letters are too short to tell that they fit none, and are accepted.
     """
@@ -204,7 +234,7 @@ def accepted(text: Column, model: LanguageModel, most_bits: float = MOST_BITS) -
         for a in range(0, len(texts), 300):
             part = texts.iloc[a : a + 300].tolist()
             costs, letters = model.costs(part)
-            out.append((letters > 0) & ((letters < SHORT) | (costs.min(1) <= most_bits)))
+            out.append((letters > 0) & ((letters < SHORT) | (costs.min(1) <= model.most_bits)))
         return type(texts)(np.concatenate(out) if out else np.zeros(0, bool))
 
     return fits(text)

@@ -37,6 +37,15 @@ def test_language_on_held_out_documents(spark, sf001, odd):
     assert language_id.identify(rows, language_id.learn(table(spark, odd, "documents").limit(0))).count() == 3
 
 
+def test_texts_in_a_language_not_learned_are_rejected(spark, sf001):
+    docs = table(spark, sf001, "documents").where("length(text) > 200").cache()
+    for left_out in ("de", "en"):
+        model = language_id.learn(docs.where(F.col("lang") != left_out), limited=True)
+        kept = docs.groupBy((F.col("lang") == left_out).alias("unknown")).agg(F.avg(language_id.accepted(F.col("text"), model).cast("int")).alias("share"))
+        share = {r.unknown: r.share for r in kept.collect()}
+        assert share[True] < 0.05 and share[False] == 1
+
+
 def test_personal_data_equals_plain_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
