@@ -23,6 +23,12 @@ BASE = KINDS[:4]
 #: Words that announce an identifier, with the kind that follows or begins there.
 CUES = {"IBAN": "iban", "iban": "iban", "SSN": "national_id", "ssn": "national_id", "Social Security": "national_id",
         "AKIA": "access_key", "ASIA": "access_key", "password": "secret", "Password": "secret", "passwd": "secret", "token": "secret", "secret": "secret"}
+#: Characters of an international bank account number by the country code that begins it.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -32,7 +38,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/@:]{1,256}:[^\s/@]{1,256}@[^\s/?#]+")
 _AFTER_CUE = {
-    "iban": re.compile(r"[ :#=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})\b"),
+    "iban": re.compile(r"[ :#=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"),
     "national_id": re.compile(r"(?: [Nn]umber)?[ :#=]{0,3}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])"),
     "secret": re.compile(r" ?[:=] ?[\"']?([^\s,;\"']{4,128})"),
 }
@@ -54,6 +60,17 @@ def iban_valid(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in s[4:] + s[:4])) % 97 == 1
 
 
+def iban_length(text: str) -> int:
+    """Characters at the start of ``text``, blanks included, that are a valid account number; 0 if none are.
+
+    The country code tells where the number ends. With an unknown one it may end before any blank.
+    """
+    ends = [i for i, c in enumerate(text, 1) if c != " "]
+    size = IBAN_SIZES.get(text[:2])
+    tried = ends[size - 1 : size] if size else [e for e in reversed(ends[14:]) if text[e : e + 1] in ("", " ")]
+    return next((e for e in tried if iban_valid(text[:e])), 0)
+
+
 @cache
 def _anchors():
     import ahocorasick
@@ -110,10 +127,13 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 out.append(("url_login", start, m.end()))
         elif at >= ends[anchor]:
             m = _KEY.match(text, at) if anchor == "access_key" else _AFTER_CUE[anchor].match(text, last + 1)
-            if m and (anchor != "iban" or iban_valid(m[1])):
-                span = m.span(m.lastindex or 0)
-                ends[anchor] = span[1]
-                out.append((anchor, *span))
+            if m:
+                start, end = m.span(m.lastindex or 0)
+                if anchor == "iban":
+                    end = start + iban_length(m[1])
+                if end > start:
+                    ends[anchor] = end
+                    out.append((anchor, start, end))
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -62,6 +62,14 @@ def test_personal_data_equals_plain_patterns():
         assert [s for s in personal_data.find_spans(text) if s[0] in personal_data.BASE] == want
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Example numbers from the standard's documentation, in made-up sentences.
+    for number in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"):
+        for after in (" BIC: COBADEFF", " BIC COBADEFFXXX", " 12 EUR", "", ".", " Bank", "\nBIC"):
+            assert ("iban", 5, 5 + len(number)) in personal_data.find_spans(f"IBAN {number}{after}")
+    assert not [s for s in personal_data.find_spans("IBAN DE88 3704 0044 0532 0130 00 BIC") if s[0] == "iban"]
+
+
 def test_redaction(spark):
     # Made-up address and key.
     docs = spark.createDataFrame([(1, "ask a.b@c.org now", 1.0), (2, None, 2.0), (3, "", 3.0), (4, 'token = "abcd1234"', 4.0)], DOCS)
