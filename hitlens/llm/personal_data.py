@@ -40,7 +40,7 @@ _LOGIN = re.compile(r"[^\s/@:]{1,256}:[^\s/@]{1,256}@[^\s/?#]+")
 _AFTER_CUE = {
     "iban": re.compile(r"[ :#=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"),
     "national_id": re.compile(r"(?: [Nn]umber)?[ :#=]{0,3}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])"),
-    "secret": re.compile(r" ?[:=] ?[\"']?([^\s,;\"']{4,128})"),
+    "secret": re.compile(r" ?[:=] ?[\"']?([^\s,;\"']{4,})"),
 }
 _KEY = re.compile(r"A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])")
 

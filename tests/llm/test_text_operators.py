@@ -76,6 +76,11 @@ def test_redaction(spark):
     assert [r.text for r in personal_data.without_personal_data(docs).collect()] == ["ask <email> now", None, "", 'token = "<secret>"']
 
 
+def test_long_secrets_are_redacted_whole():
+    token = "ab1.-_" * 200  # made up
+    assert personal_data.redact(f"token: {token}, then") == "token: <secret>, then"
+
+
 def sets(text):
     w = re.findall(r"\w+", (text or "").lower())
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
