@@ -1,7 +1,8 @@
 """Licences of source files: TF-IDF cosine of their licence statements to templates, inherited by folder.
 
-A file's licence is the template closest to one of its lines that speak of licensing. A file without
-one gets that of the licence file in its nearest folder upwards, found by joining folder paths.
+A file's licence is the template closest to its first statement that is close to one. The statement must
+name that licence and its clauses, and gives the version. A file without one gets that of the licence
+file in its nearest folder upwards, found by joining folder paths.
 """
 
 from __future__ import annotations
@@ -16,67 +17,147 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Usual statements of common licences, by SPDX identifier; "proprietary" is a reservation of all rights.
+#: Usual statements of common licences, by SPDX identifier; "{}" stands for the version or number of clauses.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software. Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted. BSD 3-Clause License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License. Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. Licensed under CC BY-NC 4.0",
-    "proprietary": "All rights reserved",
+    "Apache-{}": "Licensed under the Apache License",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files. Released under the MIT License",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. Released under the ISC License",
+    **{f"{short}-{{}}": f"This work is licensed under the GNU {name}General Public License. Released under the {short}. "
+       f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name}General Public License as published by the Free Software Foundation"
+       for short, name in (("GPL", ""), ("LGPL", "Lesser "), ("AGPL", "Affero "))},
+    "BSD-{}-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted. Released under the BSD License",
+    "MPL-{}": "This Source Code Form is subject to the terms of the Mozilla Public License. Released under the MPL",
+    "EPL-{}": "Made available under the terms of the Eclipse Public License. Released under the EPL",
+    "EUPL-{}": "European Union Public Licence. Released under the EUPL",
+    "CDDL-{}": "Subject to the terms of the Common Development and Distribution License. Released under the CDDL",
+    "BSL-{}": "Distributed under the Boost Software License",
+    "Artistic-{}": "Licensed under the Artistic License",
+    "OFL-{}": "Licensed under the SIL Open Font License",
+    "Zlib": "Released under the zlib License",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Released under the Unlicense",
+    "CC0-{}": "Licensed under CC0. Creative Commons Zero Universal License",
+    **{f"CC-{c}-{{}}": f"This work is licensed under a Creative Commons {c} International License. Licensed under CC {c}"
+       for c in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
 }
+#: A reservation of all rights counts in files that state no licence.
+RESERVED = ("proprietary", "all rights reserved")
 LEAST = 0.45
 #: Names of files that speak for their whole folder.
 FOLDER_FILES = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
-_HINTS = ("icen", "ICEN", "ights reserved", "ermission is hereby")
-_CUE = re.compile(r"[Ll]icen[sc]|LICEN[SC]E|[Rr]ights reserved|[Pp]ermission is hereby")
-
-
-def terms(text: str) -> Counter:
-    """Words and pairs of neighbouring words."""
-    w = re.findall(r"[a-z0-9.]*[a-z0-9]", text.lower())
-    return Counter(w) + Counter(zip(w, w[1:]))
+#: Spellings of names and clauses, each with the word that stands for it. In lower case "mit" is a German word too.
+_SPELLINGS = [(re.compile(a), b) for a, b in (
+    (r"\bmit\b(?! licen[cs]e)", " "), (r"(?i)licence", "license"), (r"(?i)\b(?:lesser|library) general public license", "lgpl"),
+    (r"(?i)\baffero general public license", "agpl"), (r"(?i)\bgeneral public license", "gpl"), (r"(?i)\bmozilla public license", "mpl"),
+    (r"(?i)\beclipse public license", "epl"), (r"(?i)\beuropean union public license", "eupl"), (r"(?i)\bcommon development and distribution license", "cddl"),
+    (r"(?i)\bboost software license", "bsl"), (r"(?i)\bopen font license", "ofl"), (r"(?i)\bcc0|\bcreative commons zero", "cczero "), (r"(?i)\bcreative commons", "cc"),
+    (r"(?i)\battribution", "by"), (r"(?i)\bnon[- ]?commercial", "nc"), (r"(?i)\bshare[- ]?alike", "sa"), (r"(?i)\bno[- ]?deriv[a-z]*", "nd"),
+    (r"(?i)(?<=[a-z])v?(?=[0-9])", " "))]
+_NAMES = frozenset("apache mit isc gpl lgpl agpl bsd mpl epl eupl cddl bsl artistic ofl zlib unlicense cczero cc".split())
+_CLAUSES = re.compile(r"\bcc\W+by((?:\W+(?:nc|sa|nd)\b)*)")
+_VERSION = re.compile(r"(?<![\w.])([0-9](?:\.[0-9]+)?)(?![0-9]|\.[0-9])")
+#: A line break within a sentence, with the comment signs that begin the next line.
+_WRAP = re.compile(r"(?<=[A-Za-z0-9,;]) *\r?\n[ \t*#/;-]*(?=[A-Za-z0-9(])")
+_SENTENCE = re.compile(r"(?<=[A-Za-z0-9])\.\s+(?![0-9])")
+#: Characters of a long line that are read on either side of a cue.
+_AROUND = 400
+
+
+def plain(text: str) -> str:
+    """The text in lower case, with one spelling for each licence name and clause."""
+    for spelling, word in _SPELLINGS:
+        text = spelling.sub(word, text)
+    return text.lower()
+
+
+def clauses(sentence: str) -> frozenset[str]:
+    """What a Creative Commons licence in the plain sentence demands besides attribution."""
+    found = _CLAUSES.search(sentence)
+    return frozenset(re.findall(r"[a-z]+", found[1])) if found else frozenset()
+
+
+def terms(text: str) -> set:
+    """Words and pairs of neighbouring words, without numbers; each counts once, however often it is repeated."""
+    w = re.findall(r"[a-z]+", text)
+    return {*w, *zip(w, w[1:])}
 
 
 @cache
-def _index() -> tuple[dict, dict[str, dict]]:
-    """Rarity of each term among the statements, and each statement's unit vector."""
-    parts = [(name, terms(s)) for name, text in TEMPLATES.items() for s in re.split(r"(?<=[a-z])\. ", text)]
-    spread = Counter(t for _, own in parts for t in own)
+def _index() -> tuple[dict, list[tuple[str, frozenset, frozenset, dict]]]:
+    """Rarity of each term among the statements; each statement's licence, names, clauses and unit vector."""
+    parts = [(name, clauses(plain(s)), terms(plain(s))) for name, text in TEMPLATES.items() for s in _SENTENCE.split(text)]
+    spread = Counter(t for *_, own in parts for t in own)
     rarity = {t: float(np.log(1 + len(parts) / n)) for t, n in spread.items()}
     out = []
-    for name, own in parts:
-        vector = {t: n * rarity[t] for t, n in own.items()}
+    for name, demands, own in parts:
+        vector = {t: rarity[t] for t in own}
         size = sum(v * v for v in vector.values()) ** 0.5
-        out.append((name, {t: v / size for t, v in vector.items()}))
+        out.append((name, _NAMES & own, demands, {t: v / size for t, v in vector.items()}))
     return rarity, out
 
 
+@cache
+def cues() -> tuple[str, ...]:
+    """Words of which every template statement has one: those that account for most letters of the statements come first."""
+    left = [s.lower() for text in (*TEMPLATES.values(), RESERVED[1]) for s in _SENTENCE.split(text)]
+    words = sorted({w for s in left for w in re.findall(r"[a-z]+", s)})
+    out = []
+    while left:
+        out.append(max(words, key=lambda w: len(w) * sum(w in s for s in left)))
+        left = [s for s in left if out[-1] not in s]
+    return tuple(out)
+
+
+@cache
+def _cue() -> re.Pattern:
+    return re.compile("|".join(cues()), re.IGNORECASE)
+
+
 def statements(text: str) -> Iterator[str]:
-    """Sentences of the lines that speak of licensing."""
-    at = 0 if any(hint in text for hint in _HINTS) else len(text)  # most texts have none, which this tells fastest
-    while cue := _CUE.search(text, at):
-        start, at = text.rfind("\n", at, cue.start()) + 1, text.find("\n", cue.end())
-        at = len(text) if at < 0 else at
-        yield from re.split(r"(?<=[a-z0-9])\. ", text[max(start, cue.start() - 400) : at])
+    """Sentences of the lines that speak of licensing; a sentence may run over several lines."""
+    small = text.lower()
+    if not any(cue in small for cue in cues()):  # most texts have none, which this tells fastest
+        return
+    text, at = _WRAP.sub(" ", text), 0
+    while cue := _cue().search(text, at):
+        start, end = text.rfind("\n", at, cue.start()) + 1, text.find("\n", cue.end())
+        start, at = max(start, at, cue.start() - _AROUND), min(len(text) if end < 0 else end, cue.end() + _AROUND)
+        yield from _SENTENCE.split(text[start:at])
+
+
+def _conditions(text: str) -> str:
+    """Number of clauses of the BSD licence whose conditions are in the text; 3, the usual one, if none are."""
+    if re.search(r"(?i)\ball\W+advertising\W+materials\b", text):
+        return "4"
+    third = re.search(r"(?i)\bneither\W+the\W+names?\b", text)
+    return "2" if not third and re.search(r"(?i)\bredistributions\W+in\W+binary\W+form\b", text) else "3"
+
+
+def _identifier(name: str, named: frozenset, sentence: str, text: str) -> str:
+    """``name`` with the version in the sentence, best behind the licence's name; without one if there is none."""
+    if name == "BSD-{}-Clause":
+        number = re.search(r"\b([1-4])[- ]clause|\b(simplified|freebsd)\b", sentence)
+        return name.format((number[1] or "2") if number else _conditions(text))
+    behind = max((sentence.find(w) for w in named), default=0)
+    version = _VERSION.search(sentence, behind) or _VERSION.search(sentence)
+    return name.format(version[1] if "." in version[1] else version[1] + ".0") if version else name.replace("-{}", "")
 
 
 def license_of(text: str | None) -> tuple[str | None, float]:
-    """Closest licence and its cosine; (None, 0.0) if no line is close to a template."""
+    """Licence of the first statement close to a template, and its cosine; (None, 0.0) if none is."""
     rarity, templates = _index()
-    best: tuple[str | None, float] = (None, 0.0)
-    for sentence in statements(text or ""):
-        own = {t: n * rarity[t] for t, n in terms(sentence).items() if t in rarity}
+    reserved = False
+    for raw in statements(text or ""):
+        sentence = plain(raw)
+        words, demands = terms(sentence), clauses(sentence)
+        own = {t: rarity[t] for t in words if t in rarity}
         size = sum(v * v for v in own.values()) ** 0.5 or 1.0
-        for name, template in templates:
-            cosine = sum(v * template.get(t, 0.0) for t, v in own.items()) / size
-            if cosine >= LEAST and cosine > best[1] + 1e-9:
-                best = (name, cosine)
-    return best
+        best = max(((sum(v * template.get(t, 0.0) for t, v in own.items()) / size, -k) for k, (_, named, asked, template) in enumerate(templates)
+                    if named <= words and ("cc" not in named or asked == demands)), default=(0.0, 0))
+        if best[0] >= LEAST:
+            name, named, *_ = templates[-best[1]]
+            return _identifier(name, named, sentence, text), min(1.0, best[0])
+        reserved |= RESERVED[1] in sentence
+    return (RESERVED[0], 1.0) if reserved else (None, 0.0)
 
 
 def file_licenses(files: DataFrame) -> DataFrame:

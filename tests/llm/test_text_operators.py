@@ -149,3 +149,19 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     found = {r.path: r.license for r in licenses.file_licenses(files).collect()}
     assert found == {"a/LICENSE": "Apache-2.0", "a/b/c/x.py": "Apache-2.0", "a/b/own.py": "MIT", "a/d/COPYING": "GPL-3.0", "a/d/y.py": "GPL-3.0", "top.py": None, None: None}
     assert licenses.file_licenses(files.where(F.lit(False))).count() == 0
+
+
+def test_licences_versions_and_clauses_are_told_apart():
+    header = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:\n"
+    binary, name = " * 2. Redistributions in binary form must reproduce the above notice.\n", " * 3. Neither the name of the holder nor the names of its contributors may be used.\n"
+    gnu = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public\n# License as published by the Free Software Foundation; either version {} of\n# the License, or (at your option) any later version.\n"
+    wanted = {
+        "/* Copyright (c) 2020, X. All rights reserved.\n *\n * " + header + binary + name: "BSD-3-Clause", header + binary: "BSD-2-Clause", header: "BSD-3-Clause",
+        "Licensed under the GNU General Public License, version 2": "GPL-2.0", gnu.format("", "2"): "GPL-2.0", gnu.format("Lesser ", "2.1"): "LGPL-2.1", gnu.format("Affero ", "3"): "AGPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\nUse with the GNU Affero General Public License.": "GPL-3.0", "Released under GPLv3": "GPL-3.0", "Licensed under the GPL.": "GPL",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0", "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": "CC-BY-NC-SA-3.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "MPL-2.0", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "// SPDX-License-Identifier: MIT": "MIT",
+        "MIT License\n\nCopyright (c) 2020 X": "MIT", "Licensed under the Foo License, version 3": None, "Licensed under the Foo Public License": None, "my driving license": None,
+        "Permission to use, copy, modify, and distribute this software for any\n purpose with or without fee is hereby granted": "ISC", "(c) X, all rights reserved": "proprietary", "the permission is given": None,
+    }
+    assert {text: licenses.license_of(text)[0] for text in wanted} == wanted
