@@ -4,7 +4,8 @@ The index holds the benchmark; the passages of every document are the queries. F
 knows the most it can add to the score of any item, and of any item in each block of BLOCK items. A
 passage, and then a block, whose bounds can't reach the threshold is skipped without being scored. An
 item scores against its own text: it is retrieved from SHARE of that on. What is retrieved counts if
-the runs of five words of both its question and its answer are found in the document.
+the runs of five words of both its question and its answer are found in the document. Of a question or
+answer of fewer words the whole sequence must be there, and if both are that short, in this order.
 """
 
 from __future__ import annotations
@@ -69,10 +70,11 @@ class BenchmarkIndex:
         self.least = np.minimum.reduceat(self.own, np.arange(0, len(parts), BLOCK)) * SHARE if parts else np.zeros(0)
 
     @staticmethod
-    def _runs(texts: list[str]) -> list[np.ndarray]:
+    def _runs(texts: list[str]) -> list[tuple[np.ndarray, bool]]:
+        """For each text its runs of five words and True, or its words and False if it has fewer."""
         hashes, _, _, bounds = arrays.words(*arrays.characters(texts))
         runs, starts = arrays.shingles(hashes, bounds)
-        return [np.unique(runs[a:b]) if e - s >= 5 else np.zeros(0, np.uint64) for a, b, s, e in zip(starts[:-1], starts[1:], bounds[:-1], bounds[1:], strict=True)]
+        return [(np.unique(runs[a:b]), True) if e - s >= 5 else (hashes[s:e], False) for a, b, s, e in zip(starts[:-1], starts[1:], bounds[:-1], bounds[1:], strict=True)]
 
     def search(self, texts: list[str | None]) -> list[tuple[int, int, float, float]]:
         """Items found in the texts: place of the text, item id, score as a share of the item's own, overlap."""
@@ -115,10 +117,28 @@ class BenchmarkIndex:
         return [(k, i, *v) for (k, i), v in found.items()]
 
     def _overlap(self, item: int, words: np.ndarray) -> float:
-        """The lesser share of the question's and the answer's runs that the text has; short sides count as found."""
+        """The lesser share of the question's and the answer's runs that the text has; a short side is there as a whole or not."""
         runs, _ = arrays.shingles(words, np.array([0, len(words)]))
-        shares = [np.isin(side, runs).mean() for side in self.sides[item] if len(side)]
-        return float(min(shares)) if shares else 1.0
+        shares, short = [], []
+        for side, long in self.sides[item]:
+            if long:
+                shares.append(np.isin(side, runs).mean())
+            elif len(side):
+                short.append((places(side, words), len(side)))
+                shares.append(float(len(short[-1][0]) > 0))
+        if len(short) == 2 and min(shares) > 0:
+            (questions, size), (answers, _) = short
+            following = np.append(answers, len(words) + PASSAGE)[np.searchsorted(answers, questions + size)]
+            return float((following - questions < PASSAGE).any())
+        return float(min(shares))
+
+
+def places(sequence: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where ``sequence`` begins in ``words``."""
+    at = np.flatnonzero(words[: max(0, len(words) - len(sequence) + 1)] == sequence[0])
+    for k in range(1, len(sequence)):
+        at = at[words[at + k] == sequence[k]]
+    return at
 
 
 def indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:

@@ -129,6 +129,13 @@ def test_benchmark_items_are_found_and_others_not(spark, sf001):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_need_their_words_in_order():
+    index = decontamination.BenchmarkIndex([(1, "Capital of France? Paris."), (2, "Name the largest planet of the solar system. Jupiter."), (3, "Who wrote it?")])
+    texts = ["Quiz: capital of France? Answer: Paris!", "Of all towns in France, Paris has the most capital.", "Paris is the capital of France.", "paris capital of", None,
+             "name the largest planet of the solar system: Jupiter", "it is known who wrote", "And who wrote it?"]
+    assert sorted((k, i) for k, i, *_ in index.search(texts)) == [(0, 1), (5, 2), (7, 3)]
+
+
 def test_toxicity_and_quality_on_held_out_documents(spark, sf001):
     labels = {r.doc_id: r for r in table(spark, sf001, "labels").collect()}
     # Insults made up for the test, with letters put in and inflected.
