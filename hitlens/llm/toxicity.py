@@ -3,7 +3,8 @@
 Two words are alike in this kernel if they share runs of three letters in the same order, gaps
 allowed: each letter skipped multiplies a shared run's weight by DECAY, and a run spans at most SPAN
 letters. So an insult stays close to its inflected forms and to spellings with letters put in;
-signs and digits inside a word are skipped. Landmark words span the machine's feature space (Nyström).
+signs and digits inside a word are skipped. Neighbouring one-letter words also count as one word, which
+finds insults spelled with blanks. Landmark words span the machine's feature space (Nyström).
 As its value for a word is a weighted sum over the word's letter runs, the landmarks fold into one
 table of weights after training, and scoring is a few array operations per letter.
 
@@ -55,6 +56,25 @@ def _letters(points: np.ndarray, starts: np.ndarray, classes: np.ndarray) -> tup
     return codes[keep], np.concatenate([[0], np.cumsum(keep)])[starts]
 
 
+def _spelled(codes: np.ndarray, bounds: np.ndarray, wide: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Words spelled with blanks, each behind white space, and the text of each: three or more one-letter words in a row.
+
+    Unless ``wide``, more than one blank ends such a word.
+    """
+    letter = np.concatenate([[False], codes > 0, [False]])
+    alone = letter[1:-1] & ~letter[:-2] & ~letter[2:]
+    at = np.flatnonzero(alone)
+    text = np.searchsorted(bounds, at, side="right") - 1
+    longer = np.cumsum(letter[1:-1] & ~alone)[at]  # letters of longer words so far: the same within a row
+    new = (np.diff(text, prepend=-1) > 0) | (np.diff(longer, prepend=-1) > 0)
+    if not wide:
+        new |= np.diff(at, prepend=-9) > 2
+    word = np.cumsum(new) - 1
+    keep = np.bincount(word)[word] >= 3
+    new, at, text = new[keep], at[keep], text[keep]
+    return np.insert(codes[at], np.flatnonzero(new), 0), text[new]
+
+
 def _runs(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each gap pattern: the last places of three-letter runs within a word, their keys, and their weight."""
     wide = codes.astype(np.int32)
@@ -93,6 +113,10 @@ class ToxicityModel:
         some = first[1:] > first[:-1]
         if some.any():
             highest[some] = np.maximum.reduceat(value, first[:-1][some])
+        for wide in (False, True):
+            spelled, owner = _spelled(codes, bounds, wide)
+            if len(owner):
+                np.maximum.at(highest, owner, self.word_values(spelled)[0])
         return 1 / (1 + np.exp(np.clip(-(self.slope * highest + self.shift), -50, 50))) * some
 
 

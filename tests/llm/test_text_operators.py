@@ -143,6 +143,9 @@ def test_toxicity_and_quality_on_held_out_documents(spark, sf001):
     clean = [f"plain words here{i} you friend{e} go away{i}" for i in range(40) for e in ("", "s", "ish")]
     scores = toxicity.train(toxic, clean).scores(["what a zorg-blat", "the zorgxblats came", "plain friends", "", None])
     assert (scores[:2] > 0.7).all() and (scores[2:] < 0.5).all()
+    spaced = ["what a z o r g b l a t", "z  o  r  g  b  l  a  t", "y o u   z o r g b l a t", "so z - o - r - g - b - l - a - t it is", "f r i e n d", "a b", "z o r"]
+    scores = toxicity.train(toxic, clean).scores(spaced)
+    assert (scores[:4] > 0.7).all() and (scores[4:] < 0.5).all()
     assert (toxicity.train([], clean).scores(["a", None]) < 0.01).all()
     graded = [r for r in jobs.quality_grades(spark, sf001).collect() if r.doc_id in labels]
     assert np.mean([r.selected == (labels[r.doc_id].quality == 1) for r in graded]) > 0.95
