@@ -1,9 +1,8 @@
-"""Near-duplicate documents: Jaccard similarity of five-word shingles, found by a MinHash LSH forest.
+"""Near-duplicate documents: Jaccard similarity of five-word shingles, found by MinHash signatures in bands.
 
-Each text has TREES signatures of DEPTH hashes. Texts that share a prefix of a signature lie together
-in that signature's sorted trie. A full signature matches near-identical texts only, so prefixes are
-shortened hash by hash until texts at the similarity threshold meet in some trie with the target
-recall. Texts that meet are candidates, and every pair among connected candidates is compared exactly.
+Each text has TREES signatures, all of one length: the most hashes, up to DEPTH, with which texts at the
+similarity threshold still share some signature with the target recall. Texts that share one are
+candidates, and every pair among connected candidates is compared exactly.
 
 Equal texts are one text with a number of copies. A large group of candidates is split into blocks and
 each pair of blocks compared in a task of its own, which returns sums and a spanning forest, no pairs.
