@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlens.llm import decontamination, language_id, near_duplicates, nearest_vectors, packing, personal_data, quality, token_store, toxicity
+from hitlens.llm import (
+    decontamination, fingerprints, language_id, near_duplicates, nearest_vectors, packing, personal_data, quality, token_store, toxicity, whitening)
 from hitlens.llm.pieces import tokenizer_path
 from hitlens.session import work_dir
 from hitlens.sources.tables import table
@@ -64,3 +65,15 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth vector id, among all others."""
     return nearest_vectors.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the least id in its component of near-duplicates."""
+    return fingerprints.simhash_classes(table(spark, sf_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings, in steps of 1/1024, along their eight main components, each with unit variance."""
+    steps = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.floor(c * 1024) + 100_000)
+    vectors = table(spark, sf_dir, "embeddings").where(whitening.usable("embedding")).select("vec_id", steps.alias("vector"))
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
