@@ -160,18 +160,21 @@ def usable(vector: str) -> Column:
     return F.coalesce((F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf"))), F.lit(False))
 
 
-def _summed(vectors: DataFrame, values, size: int) -> np.ndarray:
-    """Sum over all rows of what ``values`` makes of a matrix of vectors; a partial sum for each task, added up in groups."""
+def _summed(vectors: DataFrame, values, kind: type = float) -> list:
+    """Sum over all rows of what ``values`` makes of a matrix of vectors; a partial sum for each task, added up by place."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
+        total = None
         for batch in batches:
             if len(batch):
-                total += values(_matrix(batch.column(0)))
-        yield pa.RecordBatch.from_pydict({"total": [total]})
+                part = values(_matrix(batch.column(0), kind))
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"total": [total]})
 
-    parts = vectors.mapInArrow(partial, "total array<double>").select(F.posexplode("total").alias("at", "part"))
-    return np.array([r.part for r in parts.groupBy("at").agg(F.sum("part").alias("part")).orderBy("at").collect()])  # ``size`` rows
+    name, wide = ("long", "decimal(38,0)") if kind is np.int64 else ("double", "double")
+    parts = vectors.mapInArrow(partial, f"total array<{name}>").select(F.posexplode("total").alias("at", "part"))
+    return [r["part"] for r in parts.groupBy("at").agg(F.sum(F.col("part").cast(wide)).alias("part")).orderBy("at").collect()]  # as many as places
 
 
 def fit(vectors: DataFrame, count: int) -> Whitening | None:
@@ -179,12 +182,10 @@ def fit(vectors: DataFrame, count: int) -> Whitening | None:
 
     There are at most ``count``, and none of a direction in which the vectors don't differ.
     """
-    (column,) = vectors.columns
-    sums = vectors.select(F.posexplode(column).alias("at", "x")).groupBy("at").agg(
-        F.sum(F.col("x").cast("decimal(38,0)")).alias("sum"), F.count("*").alias("n")).orderBy("at").collect()  # one row a dimension
-    if not sums:
+    n, *sums = [int(s) for s in _summed(vectors, lambda x: np.append(len(x), x.sum(0)), np.int64)] or [0]
+    if not n:
         return None
-    n, size, mean = sums[0]["n"], len(sums), np.array([int(r["sum"]) / r["n"] for r in sums])
+    size, mean = len(sums), np.array([s / n for s in sums])
 
     def spectrum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, held = Spectrum.empty(size), []
@@ -210,16 +211,16 @@ def fit(vectors: DataFrame, count: int) -> Whitening | None:
         y = (x - mean) @ basis
         return (y.T @ y).ravel()
 
-    values, turn = np.linalg.eigh(_summed(vectors, scatter, size * size).reshape(size, size) / n)
+    values, turn = np.linalg.eigh(np.reshape(_summed(vectors, scatter), (size, size)) / n)
     trace = float(values.sum())
     best = [i for i in range(size - 1, -1, -1) if values[i] > 1e-12 * trace][:count]
-    model = Whitening(n, [int(r["sum"]) for r in sums], (basis @ turn[:, best]).T, values[best], trace)
+    model = Whitening(n, sums, (basis @ turn[:, best]).T, values[best], trace)
     if best:
         def spread(x: np.ndarray) -> np.ndarray:
             y = model.project(x)
             return (y.T @ y).ravel()
 
-        found = _summed(vectors, spread, len(best) ** 2).reshape(len(best), -1) / n
+        found = np.reshape(_summed(vectors, spread), (len(best), -1)) / n
         model.identity_error = float(np.abs(found - np.eye(len(best))).max())
     return model
 
