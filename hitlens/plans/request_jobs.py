@@ -6,12 +6,14 @@ run the matrix-free Lloyd iterations of ``request_kmeans``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitlens.operators import similarity as S
 from hitlens.plans import request_kmeans as RK
 from hitlens.plans.log_jobs import parsed_requests
+from hitlens.plans.request_models import RequestModel, cluster_profiles
+from hitlens.session import Scratch, work_dir
 from hitlens.sources import sinks, tables
 
 COST_BY_K = list(range(2, 11))
@@ -30,48 +32,64 @@ def _nonneg(c):
 
 
 class RequestClustering:
-    """A fitted request k-means (one run) with its report views."""
+    """A fitted request clustering with its report views.
 
-    def __init__(self, space: RK.SimilaritySpace, fit: RK.Fit, run: int = 0):
-        self.space, self.fit, self.run = space, fit, run
-        self.numbers = space.scratch.keep(RK.cluster_numbers(fit, run))
+    ``labels`` has id, n, slot and distance of every point of ``space``; ``shares`` the centers' m_<slot>.
+    """
+
+    def __init__(self, space: RK.SimilaritySpace, labels: DataFrame, shares: DataFrame):
+        self.space, self.shares = space, shares
+        self.labels = space.scratch.keep(labels)
+        self.numbers = space.scratch.keep(RK.cluster_numbers(self.labels))
+        rows = self.numbers.select("slot", "cluster_no").orderBy("cluster_no").collect()  # at most k
+        self.occupied = [(r.slot, r.cluster_no) for r in rows]
 
     def members(self) -> DataFrame:
-        a = self.fit.assignment.where(F.col(f"a_{self.run}").isNotNull())
-        return a.join(F.broadcast(self.numbers.select(F.col("slot").alias(f"a_{self.run}"), "cluster_no")),
-                      f"a_{self.run}").select(F.col("id").alias("line_no"), "cluster_no",
-                                              _nonneg(F.col(f"d_{self.run}")).alias("distance"))
+        numbered = self.labels.join(F.broadcast(self.numbers.select("slot", "cluster_no")), "slot")  # at most k rows
+        return self.space.requests.join(numbered, "id").select("line_no", "cluster_no", _nonneg(F.col("distance")).alias("distance"))
 
-    def _occupied(self) -> list[tuple[int, int]]:
-        return [(r.slot, r.cluster_no) for r in self.numbers.select("slot", "cluster_no").collect()]
+    def _coordinates(self, only: Column | None = None) -> DataFrame:
+        """id, cluster_no, value: the centers' coordinates at the points ``only`` holds for."""
+        coords = self.space.coordinates(self.shares, [s for s, _ in self.occupied], only)
+        return coords.select("id", F.explode(F.array(*[
+            F.struct(F.lit(no).alias("cluster_no"), F.col(f"c_{s}").alias("value")) for s, no in self.occupied])).alias("x")).select("id", "x.*")
 
     def summary(self) -> DataFrame:
-        occ = self._occupied()
-        coords = self.space.coordinates(self.fit.shares, [s for s, _ in occ], [self.space.last_id])
-        last = coords.select(F.explode(F.array(*[F.struct(F.lit(s).alias("slot"), F.col(f"c_{s}").alias("v"))
-                                                 for s, _ in occ])).alias("x")).select("x.slot", "x.v")
-        out = self.numbers.join(F.broadcast(last), "slot", "left").select(
-            "cluster_no", "members", F.coalesce(F.col("v"), F.lit(0.0)).alias("last_coordinate"),
-            F.sum(_nonneg(F.col("_cost"))).over(Window.partitionBy()).alias("cost"))
-        return out
+        """cluster_no, members, last_coordinate, cost (of all clusters together)."""
+        last = self._coordinates(F.col("last") == self.space.last_id).select("cluster_no", F.col("value").alias("last_coordinate"))
+        return self.numbers.join(F.broadcast(last), "cluster_no").select(  # at most k rows
+            "cluster_no", "members", "last_coordinate", F.sum("cost").over(Window.partitionBy()).alias("cost"))
 
     def centroids(self) -> DataFrame:
         """cluster_no, basis_line_no, value for every cluster with members and every basis request."""
-        occ = self._occupied()
-        coords = self.space.coordinates(self.fit.shares, [s for s, _ in occ])
-        return coords.select(F.col("id").alias("basis_line_no"), F.explode(F.array(*[
-            F.struct(F.lit(no).alias("cluster_no"), F.coalesce(F.col(f"c_{s}"), F.lit(0.0)).alias("value"))
-            for s, no in occ])).alias("x")).select("x.cluster_no", "basis_line_no", "x.value")
-
-
-def fit_request_kmeans(cleaned: DataFrame, k: int = RK.K, max_iter: int = RK.MAX_ITER,
-                       seeds: list[int] | None = None) -> RequestClustering | None:
-    """Request k-means from the first k distinct requests (or the given seed line numbers)."""
-    space = RK.SimilaritySpace(cleaned)
+        basis = self.space.requests.where(F.col("line_no") != self.space.first_id)
+        return basis.join(self._coordinates(), "id").select("cluster_no", F.col("line_no").alias("basis_line_no"), "value")
+
+    def model(self) -> RequestModel:
+        """The clustering as tables that can be saved and applied to other requests."""
+        slots = [s for s, _ in self.occupied]
+        t, norms = self.space.center_sums(self.shares.select("fkey", *[F.col(f"m_{s}").alias(f"m_{i}") for i, s in enumerate(slots)]), len(slots))
+        by_center = F.array(*[F.coalesce(F.col(f"t_{i}"), F.lit(0.0)) for i in range(len(slots))])
+        norm = F.element_at(F.array(*map(F.lit, norms)), F.col("cluster_no"))
+        return RequestModel(
+            features=self.space.names.join(t, "fkey", "left").select("kt", "value", "fkey", by_center.alias("t")),
+            pairs=self.space.pair_counts,
+            fitted=self.space.points.join(self.labels.select("id", "slot"), "id").join(F.broadcast(self.numbers), "slot").select(*S.KEYS, "cluster_no"),
+            clusters=self.summary().withColumn("norm", norm))
+
+
+def fit_request_kmeans(cleaned: DataFrame, k: int = RK.K, max_iter: int = RK.MAX_ITER, seeds: list[int] | None = None,
+                       store_dir: str | None = None, recompute: bool = False) -> RequestClustering | None:
+    """Request k-means from the first k distinct requests (or the given seed line numbers).
+
+    With ``store_dir`` the similarity features are taken from there if the requests are the same, unless
+    ``recompute`` asks for new ones. None for fewer than two requests, which have no vectors.
+    """
+    space = RK.SimilaritySpace(cleaned, store_dir, recompute)
     if space.n < 2:
         return None
-    seeds = seeds or space.seeds(k)
-    return RequestClustering(space, space.lloyd([RK.Run(seeds)], max_iter=max_iter))
+    fit = space.lloyd([RK.Run(space.points_of(seeds) if seeds else space.seeds(k))], max_iter=max_iter)
+    return RequestClustering(space, fit.labels(), fit.shares)
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -79,20 +97,20 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def request_kmeans_clustering(spark: SparkSession, base: str, export_dir: str | None = None,
-                              store_dir: str | None = None) -> DataFrame:
+                              store_dir: str | None = None, recompute: bool = False) -> DataFrame:
     """Clusters of cleaned requests (k = 5, at most 20 iterations): members, last coordinate, cost.
 
     The centroid file (cluster_no, a tab, last_coordinate; no header) is written to ``export_dir``, by
-    default a new folder beside the job's other tables. With ``store_dir`` the sparse similarity features
-    are stored too.
+    default a new folder beside the job's other tables. ``store_dir`` keeps the similarity features: later
+    runs over the same requests reuse them unless told to ``recompute``.
     """
-    fitted = fit_request_kmeans(cleaned_similarity_input(spark, base))
+    fitted = fit_request_kmeans(cleaned_similarity_input(spark, base), store_dir=store_dir, recompute=recompute)
     if fitted is None:
         return _empty(spark, SUMMARY_SCHEMA)
-    if store_dir:
-        fitted.space.features.write.mode("overwrite").parquet(store_dir)
-    summary = fitted.space.scratch.keep(fitted.summary())
-    sinks.write_tsv(summary.select("cluster_no", "last_coordinate").coalesce(1), "cluster_no", export_dir or f"{fitted.space.scratch.root}/centroids")
+    scratch = fitted.space.scratch
+    summary = scratch.keep(fitted.summary())
+    sinks.write_tsv(summary.select("cluster_no", "last_coordinate").coalesce(1), "cluster_no", export_dir or f"{scratch.root}/centroids")
+    scratch.close(summary)
     return summary
 
 
@@ -106,18 +124,35 @@ def request_centroids(spark: SparkSession, base: str) -> DataFrame:
     return fitted.centroids() if fitted else _empty(spark, CENTROIDS_SCHEMA)
 
 
+def request_cluster_profiles(spark: SparkSession, base: str, model_dir: str | None = None, store_dir: str | None = None,
+                             recompute: bool = False) -> DataFrame:
+    """The address, size, path and clock minute most common in each cluster of a saved request clustering.
+
+    The clustering saved in ``model_dir`` is loaded; if there is none yet, the log is clustered as in
+    ``request_kmeans_clustering`` and saved there first. Requests of the log get their clusters from the
+    loaded clustering, without fitting again.
+    """
+    model_dir = model_dir or work_dir(spark, "request-clustering")
+    cleaned = cleaned_similarity_input(spark, base)
+    if not RequestModel.is_saved(spark, model_dir):
+        fitted = fit_request_kmeans(cleaned, store_dir=store_dir, recompute=recompute)
+        if fitted is None:
+            return _empty(spark, "cluster_no int, trait string, value string, matching bigint, members bigint")
+        fitted.model().save(model_dir)
+        fitted.space.scratch.close()
+    return cluster_profiles(RequestModel.load(spark, model_dir).label(cleaned, Scratch(spark, "cluster-profiles")))
+
+
 def request_kmeans_cost_by_k(spark: SparkSession, base: str, ks: list[int] = COST_BY_K) -> DataFrame:
     """k, clusters, cost for every k; all runs share each pass over the data."""
     space = RK.SimilaritySpace(cleaned_similarity_input(spark, base))
-    if space.n < 2:
-        return _empty(spark, "k int, clusters int, cost double")
-    seeds = space.seeds(max(ks))
+    seeds = space.seeds(max(ks)) if space.n > 1 else []
     usable = [k for k in ks if k <= len(seeds)]
     if not usable:
         return _empty(spark, "k int, clusters int, cost double")
     fit = space.lloyd([RK.Run(seeds[:k]) for k in usable])
-    rows = fit.assignment.agg(*[F.sum(_nonneg(F.col(f"d_{r}"))).alias(f"cost_{r}") for r in range(len(usable))],
-                              *[F.count_distinct(F.col(f"a_{r}")).alias(f"n_{r}") for r in range(len(usable))])
+    rows = fit.points.agg(*[F.sum(F.col("n") * _nonneg(F.col(f"d_{r}"))).alias(f"cost_{r}") for r in range(len(usable))],
+                          *[F.count_distinct(F.col(f"a_{r}")).alias(f"n_{r}") for r in range(len(usable))])
     return rows.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("k"), F.col(f"n_{r}").cast("int").alias("clusters"), F.col(f"cost_{r}").alias("cost"))
         for r, k in enumerate(usable)])).alias("x")).select("x.k", "x.clusters", "x.cost")
@@ -139,78 +174,48 @@ def strong_similarity_pairs(spark: SparkSession, base: str, min_score: float = 1
     return S.similarity_pairs(cleaned_similarity_input(spark, base), min_score)
 
 
-def _summary_from_labels(space: RK.SimilaritySpace, labels: DataFrame, shares: DataFrame, slots: list[int]) -> DataFrame:
-    """cluster_no, members, last_coordinate, cost from labels (id, slot, distance) and center shares."""
-    per = labels.groupBy("slot").agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("members"),
-                                     F.sum(_nonneg(F.col("distance"))).alias("_cost"))
-    coords = space.coordinates(shares, slots, [space.last_id])
-    last = coords.select(F.explode(F.array(*[F.struct(F.lit(s).alias("slot"), F.col(f"c_{s}").alias("v"))
-                                             for s in slots])).alias("x")).select("x.slot", "x.v")
-    return per.join(F.broadcast(last), "slot", "left").select(
-        F.row_number().over(Window.orderBy("_first")).cast("int").alias("cluster_no"), "members",
-        F.coalesce(F.col("v"), F.lit(0.0)).alias("last_coordinate"),
-        F.sum("_cost").over(Window.partitionBy()).alias("cost"))
-
-
-def fit_request_bisecting(cleaned: DataFrame, k: int = RK.K, max_iter: int = RK.MAX_ITER):
+def fit_request_bisecting(cleaned: DataFrame, k: int = RK.K, max_iter: int = RK.MAX_ITER) -> RequestClustering | None:
     """Bisecting k-means of requests: start with one leaf and, level by level, split the largest
     divisible leaves (two or more requests with different keys) with a 2-means run inside each, until
-    there are k leaves or none can divide. All splits of a level run together.
-
-    Returns (space, labels: id, slot, distance; shares; slots) or None for fewer than two requests.
+    there are k leaves or none can divide. One job finds the seeds of all leaves, and all splits of a
+    level run together. None for fewer than two requests.
     """
     space = RK.SimilaritySpace(cleaned)
     if space.n < 2:
         return None
-    labels = space.scratch.keep(space.keys.select("id", F.lit(0).alias("grp")), "labels")
+    labels = space.scratch.keep(space.points.select("id", F.lit(0).alias("grp")), "labels")
     leaves = {0: space.n}
-    blocked: set[int] = set()
-    next_leaf = 1
+    whole: set[int] = set()  # leaves that a split left whole
     while len(leaves) < k:
-        candidates = sorted((g for g in leaves if g not in blocked and leaves[g] >= 2), key=lambda g: (-leaves[g], g))
-        if not candidates:
+        seeds = space.seeds_by_group(labels)
+        divisible = sorted((g for g in leaves if g not in whole and len(seeds[g]) == 2), key=lambda g: (-leaves[g], g))
+        if not divisible:
             break
-        runs = []
-        for g in candidates[: k - len(leaves)]:
-            seeds = space.seeds(2, labels.where(F.col("grp") == g))
-            if len(seeds) < 2:
-                blocked.add(g)
-            else:
-                runs.append(RK.Run(seeds, group=g))
-        if not runs:
-            continue
+        runs = [RK.Run(seeds[g], group=g) for g in divisible[: k - len(leaves)]]
         fit = space.lloyd(runs, groups=labels, max_iter=max_iter)
-        child = {}
+        child: dict[int, int] = {}
         for r, run in enumerate(runs):
-            rs = fit.slot_range(r)
-            if min(fit.sizes[s] for s in rs) == 0:
-                blocked.add(run.group)
+            halves = fit.slot_range(r)
+            if min(fit.sizes[s] for s in halves) == 0:
+                whole.add(run.group)
                 continue
             del leaves[run.group]
-            for s in rs:
-                child[s] = next_leaf
-                leaves[next_leaf] = fit.sizes[s]
-                next_leaf += 1
-        if not child:
-            continue
-        new_grp = F.coalesce(*[F.when(F.col(f"a_{r}") == s, F.lit(child[s]))
-                               for r in range(len(runs)) for s in fit.slot_range(r) if s in child], F.col("grp"))
-        labels = space.scratch.keep(labels.join(fit.assignment, "id", "left").select("id", new_grp.alias("grp")), "labels")
+            for s in halves:
+                child[s] = max([run.group, *leaves, *child.values()]) + 1
+                leaves[child[s]] = fit.sizes[s]
+        if child:
+            new_grp = F.coalesce(*[F.when(F.col(f"a_{r}") == s, F.lit(child[s]))
+                                   for r in range(len(runs)) for s in fit.slot_range(r) if s in child], F.col("grp"))
+            labels = space.scratch.keep(labels.join(fit.points, "id", "left").select("id", new_grp.alias("grp")), "labels")
     order = sorted(leaves)
-    slot_of = {g: i for i, g in enumerate(order)}
-    as_slots = labels.select("id", F.element_at(F.create_map(*[x for g in order for x in (F.lit(g), F.lit(slot_of[g]))]),
-                                                F.col("grp")).alias("slot"))
-    dist, shares = space.evaluate(as_slots, len(order))
-    return space, dist, shares, list(range(len(order)))
+    slot = F.coalesce(*[F.when(F.col("grp") == g, F.lit(i)) for i, g in enumerate(order)])
+    return RequestClustering(space, *space.evaluate(labels.select("id", slot.alias("slot")), [leaves[g] for g in order]))
 
 
 def request_bisecting_clustering(spark: SparkSession, base: str, k: int = RK.K) -> DataFrame:
     """Leaves of bisecting k-means of cleaned requests: cluster_no, members, last_coordinate, cost."""
     fitted = fit_request_bisecting(cleaned_similarity_input(spark, base), k)
-    if fitted is None:
-        return _empty(spark, SUMMARY_SCHEMA)
-    space, dist, shares, slots = fitted
-    return _summary_from_labels(space, dist, shares, slots)
+    return fitted.summary() if fitted else _empty(spark, SUMMARY_SCHEMA)
 
 
 LANDMARKS = 64
@@ -238,25 +243,26 @@ def split_by_arrival(files: DataFrame, new_share: float) -> tuple[DataFrame, Dat
     return files.where(~is_new).select("file_name"), files.where(is_new).select("file_name")
 
 
-def assign_new_requests(spark: SparkSession, base: str, new_share: float = 0.25, k: int = RK.K) -> DataFrame:
-    """Cluster the cleaned requests of earlier files (request k-means) and assign every cleaned
-    request of newly arrived files to the nearest final center, in the earlier run's basis.
+def assign_new_requests(spark: SparkSession, base: str, model_dir: str | None = None, new_share: float = 0.25, k: int = RK.K) -> DataFrame:
+    """Assign every cleaned request of newly arrived files to the nearest center of an earlier clustering.
 
-    Returns line_no, file_name, cluster_no (numbered as in the earlier run) and squared distance.
+    The clustering saved in ``model_dir`` is loaded. If there is none yet, the cleaned requests of the
+    earlier files are clustered and saved there. Returns line_no, file_name, cluster_no (numbered as in the
+    earlier run) and squared distance.
     """
-    files = tables.table(spark, base, "log_files")
-    earlier, new = split_by_arrival(files, new_share)
+    model_dir = model_dir or work_dir(spark, "request-clustering")
+    earlier, new = split_by_arrival(tables.table(spark, base, "log_files"), new_share)
     cleaned = S.similarity_input(parsed_requests(spark, base), "file_name")
-    fitted = fit_request_kmeans(cleaned.join(earlier, "file_name", "left_semi").select(*S.SIMILARITY_COLUMNS), k)
-    if fitted is None:
-        return _empty(spark, "line_no bigint, file_name string, cluster_no int, distance double")
-    incoming = cleaned.join(new, "file_name", "left_semi")
-    feats, norms = fitted.space.project(incoming.select(*S.SIMILARITY_COLUMNS))
-    occ = fitted._occupied()
-    near = fitted.space.nearest(feats, norms, fitted.fit.shares, [s for s, _ in occ])
-    numbers = spark.createDataFrame(occ, "slot int, cluster_no int")
-    return (near.join(F.broadcast(numbers), "slot").join(incoming.select(F.col("line_no").alias("id"), "file_name"), "id")
-            .select(F.col("id").alias("line_no"), "file_name", "cluster_no", _nonneg(F.col("distance")).alias("distance")))
+    if not RequestModel.is_saved(spark, model_dir):
+        fitted = fit_request_kmeans(cleaned.join(earlier, "file_name", "left_semi").select(*S.SIMILARITY_COLUMNS), k)
+        if fitted is None:
+            return _empty(spark, "line_no bigint, file_name string, cluster_no int, distance double")
+        fitted.model().save(model_dir)
+        fitted.space.scratch.close()
+    scratch = Scratch(spark, "new-requests")
+    incoming = scratch.keep(cleaned.join(new, "file_name", "left_semi"))
+    labels = RequestModel.load(spark, model_dir).nearest(incoming, scratch)
+    return labels.join(incoming.select("line_no", "file_name"), "line_no").select("line_no", "file_name", "cluster_no", "distance")
 
 
 def console_session(spark: SparkSession, base: str, iterations: int = 5) -> DataFrame:

@@ -23,6 +23,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True if Spark finished writing ``folder``."""
+    fs, path = _fs(spark, folder)
+    return fs.exists(path.suffix("/_SUCCESS"))
+
+
 def committed(spark: SparkSession, table_dir: str, prefix: str = "version") -> list[int]:
     """Numbers of the committed folders ``prefix=N`` under ``table_dir``, ascending."""
     fs, root = _fs(spark, table_dir)

@@ -6,6 +6,8 @@ import pytest
 from hitlens.operators import ingest, similarity as S
 from hitlens.plans import request_jobs as RJ
 from hitlens.plans import request_kmeans as RK
+from hitlens.plans.request_models import RequestModel, cluster_profiles
+from hitlens.session import Scratch
 from tests import dense_similarity as D
 from tests.test_parser_edges import SAMPLE, lines_df
 
@@ -115,37 +117,73 @@ def test_bisecting_leaves_are_means(spark):
     cleaned = cleaned_of(spark, random_log(11, 60))
     rows = dense_rows(cleaned)
     ids, x = D.matrix(rows)
-    space, dist, shares, slots = RJ.fit_request_bisecting(cleaned, k=4)
-    labels = {r.id: (r.slot, r.distance) for r in dist.collect()}
-    assert len({s for s, _ in labels.values()}) <= 4
+    fitted = RJ.fit_request_bisecting(cleaned, k=4)
+    labels = {r.line_no: (r.cluster_no, r.distance) for r in fitted.members().collect()}
+    assert {c for c, _ in labels.values()} == {1, 2, 3, 4}
     total = 0.0
-    for s in set(s for s, _ in labels.values()):
-        members = [i for i, line in enumerate(ids) if labels[line][0] == s]
+    for c in range(1, 5):
+        members = [i for i, line in enumerate(ids) if labels[line][0] == c]
         center = x[members].mean(axis=0)
         for i in members:
             want = ((x[i] - center) ** 2).sum()
             assert labels[ids[i]][1] == pytest.approx(want, abs=1e-9)
             total += want
-    summary = RJ._summary_from_labels(space, dist, shares, slots).collect()
+    summary = fitted.summary().collect()
     assert summary[0].cost == pytest.approx(total, rel=1e-9)
     assert sum(r.members for r in summary) == len(ids)
 
 
-def test_projection_matches_dense(spark):
+def test_saved_clustering_places_new_requests_like_dense_centers(spark, tmp_path):
     cleaned = cleaned_of(spark, random_log(21, 50))
     old = cleaned.where("line_no < 35")
-    new = cleaned.where("line_no >= 35")
-    fitted = RJ.fit_request_kmeans(old, k=3)
+    RJ.fit_request_kmeans(old, k=3).model().save(f"{tmp_path}/model")
+    model = RequestModel.load(spark, f"{tmp_path}/model")
     rows_old = dense_rows(old)
     ids, x = D.matrix(rows_old)
     assign, centers, _ = D.lloyd(x, D.first_distinct(rows_old, 3))
-    feats, norms = fitted.space.project(new)
-    occ = fitted._occupied()
-    near = {r.id: (r.slot, r.distance) for r in fitted.space.nearest(feats, norms, fitted.fit.shares, [s for s, _ in occ]).collect()}
+    order = sorted(set(assign), key=lambda c: min(ids[i] for i in range(len(ids)) if assign[i] == c))
+    stranger = spark.createDataFrame([(99, "never seen", 12345, "/new", None)], cleaned.select(*S.SIMILARITY_COLUMNS).schema)
+    new = cleaned.where("line_no >= 35").select(*S.SIMILARITY_COLUMNS).unionByName(stranger)
+    near = {r.line_no: (r.cluster_no, r.distance) for r in model.nearest(new, Scratch(spark, "test")).collect()}
+    assert len(near) == new.count()
     for r in dense_rows(new):
         v = np.array([D.score(r[1:], b[1:]) for b in rows_old[1:]])
-        d = ((centers - v) ** 2).sum(axis=1)
-        assert near[r[0]][1] == pytest.approx(d.min(), abs=1e-9)
+        d = np.round(((centers[order] - v) ** 2).sum(axis=1), 6)
+        assert near[r[0]] == (int(d.argmin()) + 1, pytest.approx(d.min(), abs=1e-6))
+
+
+def test_saved_clustering_labels_its_log_as_fitted(spark, tmp_path):
+    """Also after too few iterations for the clusters to settle."""
+    cleaned = cleaned_of(spark, random_log(22, 60))
+    fitted = RJ.fit_request_kmeans(cleaned, k=4, max_iter=1)
+    fitted.model().save(f"{tmp_path}/model")
+    assert RequestModel.is_saved(spark, f"{tmp_path}/model") and not RequestModel.is_saved(spark, f"{tmp_path}/other")
+    labelled = RequestModel.load(spark, f"{tmp_path}/model").label(cleaned, Scratch(spark, "test"))
+    cluster = {r.line_no: r.cluster_no for r in fitted.members().collect()}
+    want = {}
+    for line, *keys in dense_rows(cleaned):
+        for trait, value in zip(S.KEYS, keys):
+            want.setdefault((cluster[line], trait), []).append(value)
+    got = {(r.cluster_no, r.trait): (r.value, r.matching, r.members) for r in cluster_profiles(labelled).collect()}
+    for key, values in list(want.items()):
+        some = [v for v in values if v is not None]
+        if some:
+            best = min(set(some), key=lambda v: (-some.count(v), v))
+            assert got.pop(key) == (str(best), some.count(best), len(values))
+    assert got == {}
+
+
+def test_feature_store_is_reused_until_the_log_changes(spark, tmp_path):
+    cleaned, store = cleaned_of(spark, random_log(31, 40)), f"{tmp_path}/features"
+    first = RK.SimilaritySpace(cleaned, store)
+    again = RK.SimilaritySpace(cleaned.orderBy("ip"), store)
+    assert not first.reused and again.reused
+    fits = [sorted((r.id, r.a_0, round(r.d_0, 9)) for r in s.lloyd([RK.Run(s.seeds(3))]).assignment.collect())
+            for s in (first, again, RK.SimilaritySpace(cleaned))]
+    assert fits[0] == fits[1] == fits[2]
+    assert not RK.SimilaritySpace(cleaned, store, recompute=True).reused
+    assert not RK.SimilaritySpace(cleaned.where("line_no <> 7"), store).reused
+    assert not RK.SimilaritySpace(cleaned, store).reused  # the store holds the latest log
 
 
 def test_shuffle_path_equals_broadcast_path(spark):
