@@ -19,11 +19,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def log_line(ip: Column, client_id: Column, user_id: Column, ts_raw: Column, method: Column,
              endpoint: Column, protocol: Column, status: Column, content_size: Column) -> Column:
-    """Common Log Format line of a parsed request; a '-' size comes back as 0 (the parse is lossy)."""
+    """Common Log Format line of a parsed request; a '-' size comes back as 0 (the parse is lossy).
+
+    The status has three digits, as in the log, so that the line parses again.
+    """
     return F.concat(
         ip, F.lit(" "), client_id, F.lit(" "), user_id, F.lit(" ["), ts_raw, F.lit('] "'),
         method, F.lit(" "), endpoint, F.lit(" "), protocol, F.lit('" '),
-        status.cast("string"), F.lit(" "), content_size.cast("string"),
+        F.lpad(status.cast("string"), 3, "0"), F.lit(" "), content_size.cast("string"),
     )
 
 

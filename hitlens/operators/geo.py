@@ -23,6 +23,8 @@ _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$
 
 DECODED_COLUMNS = ["response_id", "ip", "fetched_at", "body_ip"] + GEO_FIELDS
 CACHE_COLUMNS = ["ip", "response_id", "fetched_at"] + GEO_FIELDS
+CACHE_SCHEMA = ", ".join(["ip string", "response_id bigint", "fetched_at timestamp", *[f"{c} string" for c in STRING_FIELDS],
+                          *[f"{c} double" for c in DOUBLE_FIELDS], *[f"{c} int" for c in INT_FIELDS]])
 
 
 def _field(v: Column, name: str) -> tuple[Column, Column]:
@@ -45,7 +47,8 @@ def decode_geo_responses(responses: DataFrame) -> DataFrame:
 
     Strings stay as written (zip codes keep leading zeros), latitude and longitude are doubles and
     metro_code an integer (an integral JSON number); a missing key, JSON null or a value of another JSON type gives null.
-    body_ip is the body's own ip field; ``ip`` is the address that was looked up.
+    body_ip is the body's own ip field; ``ip`` is the address that was looked up. A body that has a key
+    twice leaves open which value holds, so it gives no record.
     """
     # The parser ignores what follows a complete value; inside brackets and as a field's value it can't.
     whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull() & F.try_parse_json(
@@ -76,18 +79,6 @@ def current_geo_records(responses: DataFrame) -> DataFrame:
     return latest_per_ip(decode_geo_responses(responses).select(*CACHE_COLUMNS))
 
 
-def merge_geo_cache(existing: DataFrame | None, responses: DataFrame) -> DataFrame:
-    """Merge a batch of raw answers into an existing cache table (ip, response_id, fetched_at, fields).
-
-    Failed and unparseable answers never replace or remove a record; an older answer arriving late
-    never replaces a newer one.
-    """
-    incoming = decode_geo_responses(responses).select(*CACHE_COLUMNS)
-    if existing is None:
-        return latest_per_ip(incoming)
-    return latest_per_ip(existing.select(*CACHE_COLUMNS).unionByName(incoming))
-
-
 def ip_geo_enrich(per_ip: DataFrame, cache: DataFrame) -> DataFrame:
     """Every (ip, requests) row with its current geo fields; unknown addresses keep null fields.
 

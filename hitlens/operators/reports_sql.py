@@ -82,7 +82,7 @@ FROM requests
 
 FORMAT_LOG_LINES = PARSED_REQUESTS + """
 SELECT line_no, ip || ' ' || client_id || ' ' || user_id || ' [' || ts_raw || '] "' || method || ' ' || endpoint
-  || ' ' || protocol || '" ' || status || ' ' || content_size AS line
+  || ' ' || protocol || '" ' || lpad(CAST(status AS VARCHAR), 3, '0') || ' ' || content_size AS line
 FROM requests
 """
 

@@ -9,6 +9,7 @@ Views:
 * ``similarity_levels``: cells per score of the request x basis matrix, from one ``cube`` over the
   four keys and inclusion-exclusion; no pair is ever formed.
 * ``repeated_request_groups``: requests identical on all four keys, one row per group.
+* ``similar_request_groups``: requests that share enough keys, one row per group.
 * ``similarity_pairs``: the pairs themselves, as disjoint equi self-joins (one per key, excluding
   pairs already produced by an earlier key), so no nested-loop join and no de-duplication. Its
   output grows with the square of the largest group, so it suits logs without dominant keys or a
@@ -98,6 +99,26 @@ def similarity_pairs(cleaned: DataFrame, min_score: float | None = None) -> Data
     return out.where(hundredths(F.col("score")) >= min_h)
 
 
+def similar_request_groups(cleaned: DataFrame, min_score: float) -> DataFrame:
+    """The pairs of ``similarity_pairs`` in groups: one row per group of requests that share enough keys.
+
+    shared names the keys, which are the fewest whose weights reach ``min_score``; ip, content_size, endpoint
+    and clock_key hold their values, null for the others. requests counts a group's requests and pairs the
+    pairs among them, each of at least ``score``. A pair is in every group whose keys it shares, so rows grow
+    with the log, not with the square of its most common values. One pass gives all groups.
+    """
+    sets = _minimal_key_sets(max(1, int(round(min_score * 100))))
+    grouped = cleaned.groupingSets([[F.col(KEYS[i]) for i in s] for s in sets], *KEYS).agg(
+        F.grouping_id(*KEYS).alias("_gid"), F.count(F.lit(1)).alias("requests"), F.min("line_no").alias("first_line_no"))
+    about = F.create_map(*[x for s in sets for x in (
+        F.lit(sum(1 << (3 - i) for i in range(4) if i not in s)).cast("long"),
+        F.struct(F.lit("+".join(KEYS[i] for i in s)).alias("shared"), F.lit(mask_score(sum(1 << i for i in s))).alias("score")))])
+    matches = F.col("clock_key").isNotNull() | (F.col("_gid").bitwiseAND(1) == 1)  # a null clock matches nothing
+    n = F.col("requests").cast("decimal(19,0)")
+    return grouped.where((F.col("requests") > 1) & matches).withColumn("_a", F.element_at(about, F.col("_gid").cast("long"))).select(
+        "_a.shared", *KEYS, "_a.score", "requests", F.floor(n * (n - 1) / 2).cast("decimal(38,0)").alias("pairs"), "first_line_no")
+
+
 def repeated_request_groups(cleaned: DataFrame) -> DataFrame:
     """Groups of at least two cleaned requests equal on all four keys (non-null clock):
     ip, content_size, endpoint, clock_key, requests, first_line_no."""

@@ -33,3 +33,12 @@ STRONG_SIMILARITY_PAIRS = CLEANED + f"""
 SELECT l.line_no AS left_id, r.line_no AS right_id, {_SCORE} AS score
 FROM cleaned l JOIN cleaned r ON l.line_no < r.line_no AND l.ip = r.ip AND l.endpoint = r.endpoint
 """
+
+# Groups of requests that agree on two of the keys with a weight of one or more together.
+SIMILAR_REQUEST_GROUPS = CLEANED + """
+SELECT CASE GROUPING(ip, content_size, endpoint) WHEN 1 THEN 'ip+content_size' WHEN 2 THEN 'ip+endpoint' ELSE 'content_size+endpoint' END AS shared,
+  ip, content_size, endpoint, CAST(NULL AS INTEGER) AS clock_key,
+  CASE GROUPING(ip, content_size, endpoint) WHEN 1 THEN 1.05 WHEN 2 THEN 1.55 ELSE 1.1 END::DOUBLE AS score,
+  count(*) AS requests, CAST(count(*) * (count(*) - 1) // 2 AS DECIMAL(38, 0)) AS pairs, min(line_no) AS first_line_no
+FROM cleaned GROUP BY GROUPING SETS ((ip, content_size), (ip, endpoint), (content_size, endpoint)) HAVING count(*) > 1
+"""

@@ -8,8 +8,6 @@ stored earlier is written again.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +16,9 @@ from hitlens.plans import incremental
 from hitlens.session import work_dir
 from hitlens.sources import tables
 
-#: Files that the manifest lacks arrive last.
-_LAST = datetime.datetime(9999, 1, 1, tzinfo=datetime.timezone.utc)
 _SUMS = ["requests", "server_errors", "bytes"]
 
 
-def with_unlisted_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``files`` and, with no server, the files that only ``lines`` name."""
-    unlisted = lines.select("file_name").distinct().join(files, "file_name", "left_anti")
-    return files.select("file_name", "server", "arrived_at").unionByName(
-        unlisted.select("file_name", F.lit(None).cast("string").alias("server"), F.lit(_LAST).alias("arrived_at")))
-
-
 def refresh_once(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir: str, cutoff, stop_before_commit: bool = False) -> int:
     """Add the files that arrived up to ``cutoff`` and are not in the table yet; return the run's number, 0 if there were none."""
 
@@ -57,7 +46,8 @@ def refresh_daily_traffic(spark: SparkSession, base: str, state_dir: str | None
     """Bring the table up to date in ``runs`` runs with rising cut-offs and return it."""
     state_dir = state_dir or work_dir(spark, "daily-traffic")
     lines, listed = tables.readable_log_lines(spark, base), tables.table(spark, base, "log_files")
-    files = with_unlisted_files(lines, listed)
-    for cutoff in [*incremental.arrival_cutoffs(listed, runs), _LAST]:
-        refresh_once(spark, lines, files, state_dir, cutoff)
+    files = incremental.with_unlisted_files(lines, listed)
+    landed = incremental.lay_out_by_arrival(lines, files, work_dir(spark, "landed-lines"))
+    for cutoff in [*incremental.arrival_cutoffs(listed, runs), incremental.LAST]:
+        refresh_once(spark, landed, files, state_dir, cutoff)
     return daily_traffic(spark, state_dir)

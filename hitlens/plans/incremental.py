@@ -6,16 +6,44 @@ lines under ``data/run=N`` and then commits by writing its file list under ``man
 only runs with a committed manifest are read. A run that stops before its commit is simply run
 again: it computes the same run number, overwrites its data folder and commits. So every line of
 a processed file is stored exactly once, whatever the stops and cut-offs.
+
+Lines laid out by day of arrival (``lay_out_by_arrival``) let a run read the days of its new files only,
+however long the history is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.operators import ingest
+from hitlens.session import work_dir
 from hitlens.sources import sinks, tables, versioned
 
+#: Files that the manifest lacks arrive last.
+LAST = datetime.datetime(9999, 1, 1, tzinfo=datetime.timezone.utc)
+
+
+def with_unlisted_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``files`` and, with no server, the files that only ``lines`` name."""
+    unlisted = lines.select("file_name").distinct().join(files, "file_name", "left_anti")
+    return files.select("file_name", "server", "arrived_at").unionByName(
+        unlisted.select("file_name", F.lit(None).cast("string").alias("server"), F.lit(LAST).alias("arrived_at")))
+
+
+def _arrival_day(arrived_at: str) -> Column:
+    """The UTC day, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(arrived_at) / 86_400).cast("int"))
+
+
+def lay_out_by_arrival(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Write the lines of ``files`` to ``folder``, partitioned by ``arrived_on``, and read them back."""
+    days = files.select("file_name", _arrival_day("arrived_at").alias("arrived_on"))
+    lines.join(days, "file_name").select("line_no", "file_name", "value", "arrived_on").write.partitionBy("arrived_on").parquet(folder)
+    return lines.sparkSession.read.schema("line_no bigint, file_name string, value string, arrived_on date").parquet(folder)
+
 
 def _manifest(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return versioned.read_batches(spark, f"{state_dir}/manifest")
@@ -29,7 +57,8 @@ def processed_files(spark: SparkSession, state_dir: str) -> DataFrame | None:
 def run_once(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir: str, cutoff, stop_before_commit: bool = False,
              store=None) -> int:
     """Process files that arrived up to ``cutoff`` and are not yet committed; return the run number
-    (0 when there was nothing to do). ``stop_before_commit`` leaves the run uncommitted, as a stop
+    (0 when there was nothing to do). Of ``lines`` with an ``arrived_on`` only the days of new files are read.
+    ``stop_before_commit`` leaves the run uncommitted, as a stop
     after the data write would. ``store(lines, folder)`` writes the run's data; by default requests and
     rejected lines."""
     runs = versioned.committed(spark, f"{state_dir}/manifest", "batch")
@@ -42,6 +71,9 @@ def run_once(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir:
     pending = pending.checkpoint()
     if pending.isEmpty():
         return 0
+    if "arrived_on" in lines.columns:
+        days = [r[0] for r in pending.select(_arrival_day("arrived_at")).distinct().collect()]  # the days since the run before
+        lines = lines.where(F.col("arrived_on").isin(days)).drop("arrived_on")
     to_read = lines.join(pending.where(F.col("status") == "read").select("file_name"), "file_name", "left_semi")
     data = versioned.folder(f"{state_dir}/data", run_no, "batch")
     if store:
@@ -81,23 +113,24 @@ def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def arrival_cutoffs(files: DataFrame, runs: int) -> list:
-    """``runs`` cut-off times spreading the arrivals evenly (the last one covers every file)."""
+    """``runs`` cut-off times spreading the arrivals evenly (the last one covers every file); none without files."""
     epochs = files.select(F.unix_micros("arrived_at").cast("double").alias("t"))
-    qs = epochs.approxQuantile("t", [i / runs for i in range(1, runs)], 0.001)
     last = files.agg(F.max("arrived_at")).collect()[0][0]
-    import datetime
-
-    cut = [datetime.datetime.fromtimestamp(q / 1e6, tz=datetime.timezone.utc) for q in qs]
-    return cut + [last]
+    if last is None:
+        return []
+    qs = epochs.approxQuantile("t", [i / runs for i in range(1, runs)], 0.001)
+    return [datetime.datetime.fromtimestamp(q / 1e6, tz=datetime.timezone.utc) for q in qs] + [last]
 
 
 def incremental_log_ingest(spark: SparkSession, base: str, state_dir: str | None = None, runs: int = 4) -> DataFrame:
-    """Ingest the shipped files in ``runs`` runs with rising cut-offs; return the stored requests."""
-    from hitlens.session import work_dir
+    """Ingest the shipped files in ``runs`` runs with rising cut-offs, then those the manifest lacks; return the stored requests.
 
+    The lines are laid out by day of arrival first, so that each run reads its own days.
+    """
     state_dir = state_dir or work_dir(spark, "incremental")
-    files = tables.table(spark, base, "log_files")
-    lines = tables.log_lines(spark, base)
-    for cutoff in arrival_cutoffs(files, runs):
-        run_once(spark, lines, files, state_dir, cutoff)
+    listed, lines = tables.table(spark, base, "log_files"), tables.log_lines(spark, base)
+    files = with_unlisted_files(lines, listed)
+    landed = lay_out_by_arrival(tables.readable_log_lines(spark, base), files, work_dir(spark, "landed-lines"))
+    for cutoff in [*arrival_cutoffs(listed, runs), LAST]:
+        run_once(spark, landed, files, state_dir, cutoff)
     return ingested_requests(spark, state_dir)

@@ -166,6 +166,11 @@ def repeated_request_groups(spark: SparkSession, base: str) -> DataFrame:
     return S.repeated_request_groups(cleaned_similarity_input(spark, base))
 
 
+def similar_request_groups(spark: SparkSession, base: str, min_score: float = 1.0) -> DataFrame:
+    """Groups of cleaned requests that are alike by at least ``min_score``, such as the same client fetching the same path."""
+    return S.similar_request_groups(cleaned_similarity_input(spark, base), min_score)
+
+
 def similarity_pairs(spark: SparkSession, base: str) -> DataFrame:
     return S.similarity_pairs(cleaned_similarity_input(spark, base))
 

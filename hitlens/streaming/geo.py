@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitlens.operators import geo
-from hitlens.sources import versioned
+from hitlens.sources import geo_store
 
 RESPONSE_SCHEMA = "response_id bigint, ip string, fetched_at timestamp, http_status int, body string"
 
 
 def geo_cache_stream(spark: SparkSession, landing_dir: str, cache_dir: str, checkpoint: str,
                      files_per_trigger: int = 1) -> None:
-    """Store the records of each micro-batch of answers under its batch id, one per address.
+    """Merge each micro-batch of answers into the geo cache at ``cache_dir``, as the version of its batch id.
 
-    The cache is the latest of them: it keeps, per address, the usable answer with the greatest (fetched_at, response_id), so
+    The cache keeps, per address, the usable answer with the greatest (fetched_at, response_id), so
     late answers with older times never replace newer records, and failed or unparseable answers
-    change nothing. A replayed batch writes its own records again.
+    change nothing. Only the buckets of addresses in a batch are written again; a replayed batch changes nothing.
     """
     stream = (spark.readStream.schema(RESPONSE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versioned.commit(geo.current_geo_records(batch), cache_dir, batch_id, "batch")
+        geo_store.merge_into(spark, cache_dir, batch, batch_id)
 
     query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
              .trigger(availableNow=True).start())
@@ -30,5 +29,4 @@ def geo_cache_stream(spark: SparkSession, landing_dir: str, cache_dir: str, chec
 
 
 def current_cache(spark: SparkSession, cache_dir: str) -> DataFrame | None:
-    records = versioned.read_batches(spark, cache_dir)
-    return None if records is None else geo.latest_per_ip(records)
+    return geo_store.read_current(spark, cache_dir)

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from hitlens.operators import clients, clients_sql, reports
-from hitlens.plans import daily_traffic, log_jobs, vector_jobs
+from hitlens.plans import daily_traffic, incremental, log_jobs, vector_jobs
 from hitlens.sources import sinks
 from tests.helpers import assert_same_rows, duck
 
@@ -64,12 +64,12 @@ def test_daily_traffic_takes_late_lines_and_survives_a_stop(spark, tmp_path):
                                   "line_no long, file_name string, value string")
     listed = spark.createDataFrame([("w/a.log", "w", datetime.datetime(2026, 3, 1, tzinfo=UTC)), ("w/b.log", "w", datetime.datetime(2026, 3, 3, tzinfo=UTC))],
                                    "file_name string, server string, arrived_at timestamp")
-    files, state = daily_traffic.with_unlisted_files(lines, listed), str(tmp_path)
+    files, state = incremental.with_unlisted_files(lines, listed), str(tmp_path)
     daily_traffic.refresh_once(spark, lines, files, state, datetime.datetime(2026, 3, 2, tzinfo=UTC))
-    daily_traffic.refresh_once(spark, lines, files, state, daily_traffic._LAST, stop_before_commit=True)
+    daily_traffic.refresh_once(spark, lines, files, state, incremental.LAST, stop_before_commit=True)
     assert [tuple(r)[1:] for r in daily_traffic.daily_traffic(spark, state).collect()] == [("w", 1, 1, 0, 5)]
-    daily_traffic.refresh_once(spark, lines, files, state, daily_traffic._LAST)
-    assert daily_traffic.refresh_once(spark, lines, files, state, daily_traffic._LAST) == 0
+    daily_traffic.refresh_once(spark, lines, files, state, incremental.LAST)
+    assert daily_traffic.refresh_once(spark, lines, files, state, incremental.LAST) == 0
     got = {(r.day.day, r.server): tuple(r)[2:] for r in daily_traffic.daily_traffic(spark, state).collect()}
     assert got == {(1, "w"): (2, 1, 1, 10), (2, "w"): (1, 1, 0, 5), (1, None): (1, 1, 0, 5)}
 

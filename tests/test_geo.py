@@ -1,8 +1,13 @@
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from hitlens.operators import geo
 from hitlens.operators import geo_sql as Q
 from hitlens.plans import geo_jobs as J
+from hitlens.session import work_dir
+from hitlens.sources import geo_store
 from tests.helpers import assert_same_rows, duck, normalize, rows_of
 
 CASES = [
@@ -28,9 +33,6 @@ def test_frequent_report_is_ordered_by_ip(spark, sf001):
 
 
 def test_merge_in_batches_and_any_order(spark, odd):
-    from hitlens.session import work_dir
-    from hitlens.sources import geo_store
-
     responses = J.geo_responses(spark, odd)
     whole = J.current_records(spark, odd)
     cache_dir = work_dir(spark, "geo-batches")
@@ -44,6 +46,23 @@ def test_merge_in_batches_and_any_order(spark, odd):
     assert normalize(rows_of(again)) == normalize(rows_of(whole))
 
 
+def test_merge_leaves_the_files_of_other_buckets(spark, tmp_path):
+    def answers(ids, hour):  # made up for the test
+        rows = [(i, f"10.0.0.{i}", datetime.datetime(2026, 3, 1, hour, tzinfo=datetime.timezone.utc), 200, f'{{"city": "{hour}"}}') for i in ids]
+        return spark.createDataFrame(rows, "response_id long, ip string, fetched_at timestamp, http_status int, body string")
+
+    def files():
+        return set(geo_store.read_current(spark, str(tmp_path)).inputFiles())
+
+    geo_store.merge_into(spark, str(tmp_path), answers(range(200), 5))
+    before = files()
+    merged = geo_store.merge_into(spark, str(tmp_path), answers([7, 8], 6))
+    assert len(before) - len(before & files()) in (1, 2)
+    assert {r.ip: r.city for r in merged.collect()} == {f"10.0.0.{i}": "6" if i in (7, 8) else "5" for i in range(200)}
+    failed = answers([9], 7).withColumn("http_status", F.lit(500))
+    assert geo_store.merge_into(spark, str(tmp_path), failed).count() == 200
+
+
 def test_decode_edge_bodies(spark):
     # Bodies made up for the test: wrong JSON types, truncated JSON, HTML, empty and null bodies.
     rows = [
@@ -55,6 +74,7 @@ def test_decode_edge_bodies(spark):
         (6, "a", 200, None),
         (7, "a", 500, '{"city":"Err"}'),
         (8, "a", 200, "[1, 2]"),
+        (9, "a", 200, '{"city":"One","city":"Two"}'),
     ]
     df = spark.createDataFrame(rows, "response_id long, ip string, http_status int, body string").selectExpr(
         "response_id", "ip", "timestamp'2026-03-01 00:00:00' + make_interval(0,0,0,0,0,0,response_id) AS fetched_at",

@@ -1,5 +1,6 @@
 import pytest
 
+from hitlens.operators import similarity as S
 from hitlens.operators import similarity_sql as Q
 from hitlens.plans import request_jobs as J
 from tests.helpers import assert_same_rows, duck
@@ -9,6 +10,7 @@ from tests.helpers import assert_same_rows, duck
 def test_groups_and_strong_pairs(spark, request, folder):
     base = request.getfixturevalue(folder)
     assert_same_rows(J.repeated_request_groups(spark, base), duck(base, Q.REPEATED_REQUEST_GROUPS))
+    assert_same_rows(J.similar_request_groups(spark, base), duck(base, Q.SIMILAR_REQUEST_GROUPS))
     assert_same_rows(J.strong_similarity_pairs(spark, base), duck(base, Q.STRONG_SIMILARITY_PAIRS))
 
 
@@ -20,3 +22,10 @@ def test_levels_sum_to_matrix_cells(spark, sf001):
     n = J.cleaned_similarity_input(spark, sf001).count()
     total = sum(r.cells for r in J.similarity_levels(spark, sf001).collect())
     assert total == n * (n - 1)
+
+
+def test_groups_by_a_clock_leave_out_null_clocks(spark):
+    rows = [(1, "a", 1, "/x", 5), (2, "b", 2, "/y", 5), (3, "c", 3, "/z", None), (4, "d", 4, "/w", None)]
+    cleaned = spark.createDataFrame(rows, "line_no long, ip string, content_size long, endpoint string, clock_key int")
+    groups = S.similar_request_groups(cleaned, 0.1).collect()
+    assert [(r.shared, r.clock_key, r.requests, int(r.pairs)) for r in groups] == [("clock_key", 5, 2, 1)]

@@ -2,11 +2,17 @@
 
 import datetime
 import os
+import re
 import tempfile
 
 from hitlens.operators import ingest, reports
+from hitlens.operators.similarity import similarity_input
 from hitlens.plans import incremental
-from hitlens.sources import versioned
+from hitlens.plans.request_jobs import fit_request_kmeans
+from hitlens.plans.request_models import RequestModel
+from hitlens.session import Scratch
+from hitlens.sources import sinks, tables, versioned
+from hitlens.streaming import clusters
 from hitlens.streaming import geo as sgeo
 from hitlens.streaming import logs as slogs
 from tests.helpers import normalize, rows_of
@@ -129,3 +135,33 @@ def test_incremental_runs_with_stops(spark):
     assert skipped == {"s1/c.bak", "s1/e.log.1"}
     bad = incremental.quarantined_lines(spark, state)
     assert bad.count() == 2 * 4
+
+
+def test_runs_read_only_the_days_of_new_files(spark, tmp_path):
+    """Also a file that the manifest lacks gives each of its lines once, after a stop too."""
+    lines, manifest = make_files(spark)
+    known = manifest.where("file_name <> 's1/a.log'")
+    files = incremental.with_unlisted_files(lines, known)
+    landed = incremental.lay_out_by_arrival(lines, files, f"{tmp_path}/landed")
+    plans = []
+
+    def store(new_lines, folder):
+        plans.append(new_lines._jdf.queryExecution().executedPlan().toString())
+        sinks.write_ingested(spark, new_lines, folder, mode="overwrite")
+
+    for stop in (True, False):
+        for cutoff in [*incremental.arrival_cutoffs(known, 2), incremental.LAST]:
+            incremental.run_once(spark, landed, files, f"{tmp_path}/state", cutoff, stop, store)
+    assert plans and all(re.search(r"PartitionFilters: \[.*arrived_on#\d+ (=|IN)", p) for p in plans)
+    assert normalize(rows_of(incremental.ingested_requests(spark, f"{tmp_path}/state"))) == normalize(rows_of(expected(lines)))
+
+
+def test_stream_gives_requests_the_clusters_of_a_saved_clustering(spark, tmp_path):
+    lines, _ = make_files(spark)
+    cleaned = similarity_input(ingest.requests(lines.where(tables.is_log_file("file_name"))))
+    fit_request_kmeans(cleaned, k=2).model().save(f"{tmp_path}/model")
+    want = RequestModel.load(spark, f"{tmp_path}/model").nearest(cleaned, Scratch(spark, "test")).collect()
+    for part in (0, 1):  # the stream goes on where it stopped
+        lines.where(f"line_no % 2 = {part}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        clusters.label_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/model", f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    assert sorted(clusters.stored_labels(spark, f"{tmp_path}/out").collect()) == sorted(want) and want

@@ -1,5 +1,6 @@
 
 from hitlens.functions import text
+from hitlens.operators import ingest
 from hitlens.operators import similarity as S
 from hitlens.operators import vectors as V
 from hitlens.session import work_dir
@@ -37,3 +38,11 @@ def test_landmark_vectors_match_scores(spark):
         row = [x for x in cleaned.collect() if x.line_no == r.row_id][0]
         keys = (row.ip, row.content_size, row.endpoint, row.clock_key)
         assert list(r.features) == [D.score(keys, b[1:]) for b in brows]
+
+
+def test_rendered_lines_parse_again(spark):
+    lines = spark.createDataFrame([(1, "a.log", 'h - u [10/Mar/2024:09:15:01 +0200] "GET /x HTTP/1.1" 099 -')], "line_no long, file_name string, value string")
+    fields = ["ip", "client_id", "user_id", "ts_raw", "method", "endpoint", "protocol", "status", "content_size"]
+    first = ingest.requests(lines)
+    again = ingest.requests(first.select("line_no", "file_name", text.log_line(*[first[c] for c in fields]).alias("value")))
+    assert again.collect() == first.collect() and first.first().status == 99
