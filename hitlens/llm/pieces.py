@@ -50,7 +50,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]  # a few, found in texts before any cutting
         self.keeps_blanks = keeps_blanks
         # A mark between pieces that always is one token of its own.
         self.mark = "\t" if keeps_blanks else " 0"
@@ -132,6 +132,8 @@ class PieceEncoder:
         else:
             whole = pc.match_substring(texts, HEAD).to_numpy(zero_copy_only=False)
             lists = pc.ascii_split_whitespace(texts)
+        for token in self.added:
+            whole = whole | pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         coded = lists.flatten().dictionary_encode()
         codes, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()

@@ -5,12 +5,13 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from hitlens.llm import packing, pieces, token_store
 
 BYTES, WORDS = pieces.tokenizer_path("byte_bpe_50k.json"), pieces.tokenizer_path("word_bpe_49k.json")
 # Made-up texts around blanks, marks and names of special tokens.
-ODD = [None, "", " ", "  ", "   a", "a   b", "a\n  b", " a \n b ", "x  y", "a\tb  ", "a 0 00", "<|endoftext|> b", "0", "é\r\n  q", "it's  we'll 's", "İ Σ ΑΣ", "Él ÀÉÎ! ß a×b é÷ ñandú. Þð,", " É", "日本 語", "\x1c a", "a b", "a b " * 3000]
+ODD = [None, "", " ", "  ", "   a", "a   b", "a\n  b", " a \n b ", "x  y", "a\tb  ", "a 0 00", "<|endoftext|> b", "a <|endoftext|> b", "x<|endoftext|>y  <|startoftext|>", "0", "é\r\n  q", "it's  we'll 's", "İ Σ ΑΣ", "Él ÀÉÎ! ß a×b é÷ ñandú. Þð,", " É", "日本 語", "\x1c a", "a b", "a b " * 3000]
 
 
 @pytest.mark.parametrize(("path", "keeps_blanks"), [(BYTES, True), (WORDS, False)])
@@ -18,7 +19,7 @@ def test_piecewise_ids_equal_whole_text_ids(path, keeps_blanks):
     encoder = pieces.encoder(path, keeps_blanks)
     ids, starts = encoder.encode(pa.array(ODD))
     for i, text in enumerate(ODD):
-        assert encoder.tokenizer.encode(text or "", add_special_tokens=False).ids == ids[starts[i] : starts[i + 1]].tolist(), text
+        assert Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids == ids[starts[i] : starts[i + 1]].tolist(), text
 
 
 @pytest.mark.parametrize("bits", [1, 5, 8, 13, 16, 17, 32])
@@ -36,7 +37,7 @@ def test_store_reads_back_in_order(spark, tmp_path):
     token_store.write_store(docs, f"{tmp_path}/s", BYTES, block_tokens=500)
     found = sorted(token_store.read_index(spark, f"{tmp_path}/s").collect(), key=lambda r: r.start)
     assert [r.doc_id for r in found] == sorted((r[0] for r in rows), key=lambda d: (d is not None, d or 0))
-    tokenizer, start = pieces.encoder(BYTES, True).tokenizer, 0
+    tokenizer, start = Tokenizer.from_file(BYTES), 0
     crc = {}
     for doc_id, text, _ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
