@@ -21,14 +21,12 @@ _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 @cache
 def tables() -> tuple[np.ndarray, np.ndarray]:
     """For each code point its lower-case form if it is a letter or digit, else 0; and whether it is a letter."""
-    fold = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    letter = np.ones(len(fold), bool)
-    for c in range(0x20000):  # the planes above hold ideographs
+    fold = np.zeros(sys.maxunicode + 1, np.uint32)
+    letter = np.zeros(len(fold), bool)
+    for c in range(0x40000):  # the planes above hold no letters
         x = chr(c)
         fold[c] = ord(x.lower()[0]) if x.isalnum() else 0
         letter[c] = x.isalpha()
-    fold[0xE0000:] = 0
-    letter[0xE0000:] = False
     return fold, letter
 
 

@@ -24,8 +24,8 @@ DOCUMENTS, SAMPLE_CHARS = 240, 200
 BLOCK = 128
 #: Letters told apart; rarer ones count as one.
 ALPHABET = 46
-#: Text that needs more bits per letter than any labelled text outside the sample, by this margin, is in no learned language.
-MARGIN = 1.1
+#: Text that needs more bits per letter than this share of a language's labelled texts, by this margin, is in no learned language.
+USUAL, MARGIN = 0.9, 1.5
 #: Characters of each labelled text that are parsed to find that limit, and parts into which the sample is split for it.
 LIMIT_CHARS, FOLDS = 4000, 4
 #: Texts with fewer letters are too short to tell that they fit no language.
@@ -140,10 +140,10 @@ def build_model(samples: dict[str, list[str]]) -> LanguageModel:
     seen = Counter()
     for p, _ in points.values():
         seen.update(fold[p[is_letter[p]]].tolist())
-    rank = np.where(is_letter[:0x20000], ALPHABET + 1, 1).astype(np.uint8)
+    rank = np.where(is_letter, ALPHABET + 1, 1).astype(np.uint8)
     order = {c: 2 + i for i, (c, _) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))[: ALPHABET - 1])}
-    for c in np.flatnonzero(is_letter[:0x20000]):
-        rank[c] = order.get(int(fold[c]), ALPHABET + 1)
+    for c in np.flatnonzero(np.isin(fold, list(order)) & is_letter):
+        rank[c] = order[int(fold[c])]
     width = ALPHABET + 2
     tables, bits = [], []
     for k in languages:
@@ -161,20 +161,21 @@ def build_model(samples: dict[str, list[str]]) -> LanguageModel:
     return LanguageModel(languages, rank, tables, bits)
 
 
-def highest_bits(samples: dict[str, list[str]], texts: dict[str, list[str]]) -> float:
-    """Most bits per letter that any of ``texts`` needs when its own sample, at the same place, is not learned from.
+def usual_bits(samples: dict[str, list[str]], texts: dict[str, list[str]]) -> float:
+    """Bits per letter that all but a few of ``texts`` need when their own sample, at the same place, is not learned from.
 
-    Infinite if no text is long enough to tell.
+    Taken by language, and then the highest: so a few texts with a wrong label don't count, whatever
+    they hold. Infinite if no text is long enough to tell.
     """
-    most = []
+    needed: dict[str, list[float]] = {k: [] for k in texts}
     for fold in range(FOLDS):
         learned = {k: [t for i, t in enumerate(own) if i % FOLDS != fold] for k, own in samples.items()}
         model = build_model({k: own for k, own in learned.items() if own})
-        others = [t for k in learned if learned[k] for t in texts[k][fold::FOLDS]]
-        if others:
-            costs, letters = model.costs(others)
-            most += costs.min(1)[letters >= SHORT].tolist()
-    return max(most, default=np.inf)
+        for k in learned:
+            if learned[k] and (others := texts[k][fold::FOLDS]):
+                costs, letters = model.costs(others)
+                needed[k] += costs.min(1)[letters >= SHORT].tolist()
+    return max((float(np.quantile(bits, USUAL)) for bits in needed.values() if bits), default=np.inf)
 
 
 def learn(docs: DataFrame, documents: int = DOCUMENTS, chars: int = SAMPLE_CHARS, limited: bool = False) -> LanguageModel:
@@ -187,7 +188,7 @@ def learn(docs: DataFrame, documents: int = DOCUMENTS, chars: int = SAMPLE_CHARS
     order = F.xxhash64("doc_id")
     share = {r["lang"]: 3 * documents / r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not share:
-        return LanguageModel([], np.zeros(1, np.uint8), [], [])
+        return build_model({})
     wanted = F.lit(False)
     for lang, part in share.items():  # a few times the rows needed, so that the ranking below stays small
         wanted |= (F.col("lang") == lang) & (F.pmod(order, F.lit(1 << 30)) < int(min(1, part) * (1 << 30)))
@@ -201,7 +202,7 @@ def learn(docs: DataFrame, documents: int = DOCUMENTS, chars: int = SAMPLE_CHARS
         texts.setdefault(row["lang"], []).append(row["start"])
     model = build_model(samples)
     if limited:
-        model.most_bits = MARGIN * highest_bits(samples, texts)
+        model.most_bits = MARGIN * usual_bits(samples, texts)
     return model
 
 
@@ -225,6 +226,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def accepted(text: Column, model: LanguageModel) -> Column:
     """True for texts in a learned language: those with letters that need at most the model's ``most_bits``.
 
+    Without labelled texts there is nothing to tell languages by, and all texts with letters are accepted.
     Texts of fewer than SHORT letters are too short to tell that they fit none, and are accepted.
     """
 
@@ -234,7 +236,7 @@ def accepted(text: Column, model: LanguageModel) -> Column:
         for a in range(0, len(texts), 300):
             part = texts.iloc[a : a + 300].tolist()
             costs, letters = model.costs(part)
-            out.append((letters > 0) & ((letters < SHORT) | (costs.min(1) <= model.most_bits)))
+            out.append((letters > 0) & ((letters < SHORT) | (costs.min(1, initial=np.inf) <= model.most_bits)))
         return type(texts)(np.concatenate(out) if out else np.zeros(0, bool))
 
     return fits(text)
