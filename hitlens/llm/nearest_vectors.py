@@ -75,6 +75,8 @@ def scan(index: ListIndex, query_ids: np.ndarray, queries: np.ndarray, ids: np.n
     """The k best candidates of each query among ``vectors``: query ids, vector ids, inner products."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
+    new = np.append(True, (np.diff(ids) > 0) | (vectors[1:] != vectors[:-1]).any(1))  # rows repeated as they are count once
+    ids, vectors = ids[new], vectors[new]
     x, q = index.turned(vectors), index.turned(queries, query=True)
     size = x.shape[1]
     edges = [*range(0, size, COLUMNS), size]
@@ -107,7 +109,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     Returns query_id, rank (from 1), vec_id, score: the inner product in double precision, largest
     first, ties to the lesser vec_id. Rows without an id or a usable vector take no part, nor do
-    vectors of another size than most. A query with fewer than ``k`` candidates gets them all.
+    vectors of another size than most. A query with fewer than ``k`` candidates gets them all. Rows that
+    repeat an id count once, by the nearest of their vectors.
     """
     spark = vectors.sparkSession
     scratch = Scratch(spark, "nearest-vectors")
@@ -159,5 +162,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     keys = ("list", "parts", "waves")
     found = dealt(queries, "waves", "parts").groupBy(*keys).cogroup(dealt(rows, "parts", "waves").groupBy(*keys)).applyInArrow(best, "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

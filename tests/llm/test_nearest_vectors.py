@@ -23,4 +23,6 @@ def test_recall_against_brute_force_and_odd_rows(spark):
     assert len(got) == 150 and hits >= 0.9 * 3000
     few = nearest_vectors.nearest(rows.where("vec_id < 5"), F.col("vec_id") == 0).collect()
     assert [r.rank for r in few] == [1, 2, 3, 4]
+    again = rows.where("vec_id < 3").unionByName(rows.where("vec_id < 3"))
+    assert sorted((r.query_id, r.rank, r.vec_id > 2) for r in nearest_vectors.nearest(again, F.col("vec_id") == 0).collect()) == [(0, 1, False), (0, 2, False)]
     assert nearest_vectors.nearest(rows.limit(0), F.lit(True)).count() == 0
