@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Kinds in the order in which spans with one start are listed; the first four are the base kinds.
-KINDS = ("email", "ip", "card", "phone", "url_login", "iban", "national_id", "access_key", "secret")
+KINDS = ("email", "ip", "card", "phone", "url_login", "iban", "national_id", "access_key", "secret", "private_key")
 BASE = KINDS[:4]
 #: Words that announce an identifier, with the kind that follows or begins there.
 CUES = {"IBAN": "iban", "iban": "iban", "SSN": "national_id", "ssn": "national_id", "Social Security": "national_id",
-        "AKIA": "access_key", "ASIA": "access_key", "password": "secret", "Password": "secret", "passwd": "secret", "token": "secret", "secret": "secret"}
+        "AKIA": "access_key", "ASIA": "access_key", "ghp_": "access_key", "-----BEGIN ": "private_key"} | {
+    spelled: "secret" for word in ("password", "passwd", "pwd", "token", "secret", "api_key", "api-key", "apikey", "bearer")
+    for spelled in (word, word.capitalize(), word.upper())}
 #: Characters of an international bank account number by the country code that begins it.
 IBAN_SIZES = {country: size for size, countries in {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -36,13 +38,15 @@ _DIGITS = re.compile(r"[0-9]++")
 _IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOGIN = re.compile(r"[^\s/@:]{1,256}:[^\s/@]{1,256}@[^\s/?#]+")
+_LOGIN = re.compile(r"[^\s/@:]++:[^\s/@]++@[^\s/?#]+")
 _AFTER_CUE = {
     "iban": re.compile(r"[ :#=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"),
     "national_id": re.compile(r"(?: [Nn]umber)?[ :#=]{0,3}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])"),
-    "secret": re.compile(r" ?[:=] ?[\"']?([^\s,;\"']{4,})"),
+    # A plain word is no secret after a colon, as in "the secret: patience".
+    "secret": re.compile(r" ?(?:[:=] ?|(?<=earer) |(?<=EARER) )(?:[Bb]earer )?[\"']?((?!(?<=: )[A-Za-z]?[a-z]*+(?:[\s,.;!?\"']|$))[^\s,;\"']{4,})"),
+    "private_key": re.compile(r"[A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]++)"),
 }
-_KEY = re.compile(r"A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])")
+_KEY = re.compile(r"A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])|ghp_[0-9A-Za-z]{36,}")
 
 
 def luhn(digits: str) -> bool:

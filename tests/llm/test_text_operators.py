@@ -81,6 +81,29 @@ def test_long_secrets_are_redacted_whole():
     assert personal_data.redact(f"token: {token}, then") == "token: <secret>, then"
 
 
+def test_secrets_by_their_cues():
+    """All secrets are made up."""
+    long = "x" * 300
+    found = {
+        "PASSWORD=hunter22": "PASSWORD=<secret>", "API_KEY=ab12cd34": "API_KEY=<secret>", "Token: ab12cd34": "Token: <secret>", "password: hunter22 now": "password: <secret> now",
+        "Authorization: Bearer ab12.cd34": "Authorization: Bearer <secret>", "use ghp_" + "a1B2" * 9 + " here": "use <access_key> here",
+        "-----BEGIN RSA PRIVATE KEY-----\nabcd\nEFGH==\n-----END RSA PRIVATE KEY-----": "-----BEGIN RSA PRIVATE KEY-----<private_key>-----END RSA PRIVATE KEY-----",
+        f"see https://{long}:{long}@example.org/x": "see <url_login>/x", "The secret: patience.": "The secret: patience.", "a bearer of news": "a bearer of news", "password=letmein": "password=<secret>"}
+    assert {text: personal_data.redact(text) for text in found} == found
+
+
+def test_languages_without_labels_or_with_a_junk_label(spark, sf001):
+    docs = table(spark, sf001, "documents")
+    no_labels = language_id.learn(docs.withColumn("lang", F.lit(None).cast("string")), limited=True)
+    rows = spark.createDataFrame([(1, "some words", 0.0), (2, "12 %", 0.0), (3, None, 0.0), (4, "\U00020000\U00020001", 0.0)], DOCS)
+    assert [r.doc_id for r in rows.where(language_id.accepted(F.col("text"), no_labels)).collect()] == [1, 4]
+    known = docs.where("length(text) > 200 AND lang <> 'de'")
+    junk = "".join(chr(0x4E00 + 7 * i % 9000) for i in range(3000))  # made up
+    limits = [language_id.learn(d, limited=True).most_bits for d in (known, known.unionByName(known.limit(1).withColumn("text", F.lit(junk))))]
+    assert abs(limits[0] - limits[1]) < 0.1 * limits[0]
+    assert language_id.identify(rows, language_id.learn(known)).where("doc_id = 4").first().lang_pred != "und"
+
+
 def sets(text):
     w = re.findall(r"\w+", (text or "").lower())
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
