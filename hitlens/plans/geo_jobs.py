@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitlens.operators import geo, reports
+from hitlens.operators import geo, regions, reports
 from hitlens.plans.log_jobs import parsed_requests
 from hitlens.session import work_dir
 from hitlens.sources import geo_store, tables
@@ -42,3 +42,7 @@ def country_request_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def pending_geo_lookups(spark: SparkSession, base: str) -> DataFrame:
     return geo.pending_geo_lookups(parsed_requests(spark, base), current_records(spark, base), geo_responses(spark, base))
+
+
+def daily_region_traffic(spark: SparkSession, base: str) -> DataFrame:
+    return regions.daily_region_traffic(parsed_requests(spark, base), geo_responses(spark, base))

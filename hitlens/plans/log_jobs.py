@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.functions import grammar, text
-from hitlens.operators import clients, ingest, reports
+from hitlens.operators import clients, ingest, journeys, reports, servers, sharing
 from hitlens.session import Scratch, work_dir
 from hitlens.sources import sinks, tables
 
@@ -156,3 +156,26 @@ def client_peak_rates(spark: SparkSession, base: str) -> DataFrame:
 def client_behavior_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Kinds of client behaviour; the features are stored once, as fitting reads them many times."""
     return clients.client_behavior_clusters(Scratch(spark, "client-features").keep(clients.client_features(parsed_requests(spark, base))))
+
+
+def page_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.page_transitions(parsed_requests(spark, base))
+
+
+def client_retention(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.client_retention(parsed_requests(spark, base))
+
+
+def server_log_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return servers.server_log_gaps(parsed_requests(spark, base), tables.table(spark, base, "log_files"))
+
+
+def cache_savings(spark: SparkSession, base: str) -> DataFrame:
+    return servers.cache_savings(parsed_requests(spark, base))
+
+
+def anonymized_log_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write all requests as log lines that name no client, in line_no order, and return the lines."""
+    lines = sharing.anonymized_lines(parsed_requests(spark, base), Scratch(spark, "client-numbers"))
+    sinks.write_text_lines(lines, "line_no", "line", out_dir or work_dir(spark, "shared-log"))
+    return lines
