@@ -24,8 +24,8 @@ DOCUMENTS, SAMPLE_CHARS = 240, 200
 BLOCK = 128
 #: Letters told apart; rarer ones count as one.
 ALPHABET = 46
-#: Text that needs more bits per letter than this share of a language's labelled texts, by this margin, is in no learned language.
-USUAL, MARGIN = 0.9, 1.5
+#: Text that needs more bits per letter, by this margin, than all labelled texts of a language but the SPARE highest is in no learned language.
+SPARE, MARGIN = 2, 1.27
 #: Characters of each labelled text that are parsed to find that limit, and parts into which the sample is split for it.
 LIMIT_CHARS, FOLDS = 4000, 4
 #: Texts with fewer letters are too short to tell that they fit no language.
@@ -175,7 +175,7 @@ def usual_bits(samples: dict[str, list[str]], texts: dict[str, list[str]]) -> fl
             if learned[k] and (others := texts[k][fold::FOLDS]):
                 costs, letters = model.costs(others)
                 needed[k] += costs.min(1)[letters >= SHORT].tolist()
-    return max((float(np.quantile(bits, USUAL)) for bits in needed.values() if bits), default=np.inf)
+    return max((sorted(bits)[max(0, len(bits) - 1 - SPARE)] for bits in needed.values() if bits), default=np.inf)
 
 
 def learn(docs: DataFrame, documents: int = DOCUMENTS, chars: int = SAMPLE_CHARS, limited: bool = False) -> LanguageModel:
