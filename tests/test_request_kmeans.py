@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hitlens.operators import ingest, similarity as S
 from hitlens.plans import request_jobs as RJ
@@ -182,7 +183,7 @@ def test_feature_store_is_reused_until_the_log_changes(spark, tmp_path):
             for s in (first, again, RK.SimilaritySpace(cleaned))]
     assert fits[0] == fits[1] == fits[2]
     assert not RK.SimilaritySpace(cleaned, store, recompute=True).reused
-    assert not RK.SimilaritySpace(cleaned.where("line_no <> 7"), store).reused
+    assert not RK.SimilaritySpace(cleaned.where(F.col("line_no") != first.last_id), store).reused
     assert not RK.SimilaritySpace(cleaned, store).reused  # the store holds the latest log
 
 
