@@ -1,15 +1,20 @@
-"""Near-duplicate documents: Jaccard similarity of five-word shingles, found by MinHash signatures in bands.
-
-Each text has TREES signatures, all of one length: the most hashes, up to DEPTH, with which texts at the
-similarity threshold still share some signature with the target recall. Texts that share one are
-candidates, and every pair among connected candidates is compared exactly.
-
-Equal texts are one text with a number of copies. A large group of candidates is split into blocks and
-each pair of blocks compared in a task of its own, which returns sums and a spanning forest, no pairs.
+"""Near-duplicate documents: Jaccard similarity of five-word shingles, found by a forest of MinHash tries.
+
+Each text has TREES signatures of DEPTH hashes. In every tree, texts whose signatures begin alike share a
+node: the longer the prefix, the smaller the node. A text shortens its prefixes until a text at the
+similarity threshold would share one of its nodes with the target chance. Nodes with up to CROWD texts are
+used first: where a common passage makes a short prefix crowded, the prefix stays longer, and shorter ones
+in the text's other trees make up for it. Only if all trees together miss the target are larger nodes
+used, by as many steps of size as it takes.
+
+Texts of a node are candidates if a sketch of more hashes agrees; what sketches connect is compared
+exactly. Equal texts are one text with a number of copies. A large group is split into blocks and each
+pair of blocks compared in a task of its own, which returns sums and a spanning forest, no pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,36 +27,129 @@ from hitlens.llm.groups import components
 from hitlens.session import Scratch
 
 SIMILARITY, RECALL = 0.8, 0.995
-TREES, DEPTH = 12, 8
+TREES, DEPTH = 16, 8
+#: Hashes of a sketch, one byte each: the first of each signature.
+SKETCH = 64
+#: Texts of a node that is used without a second thought, and how much larger nodes are at each further step.
+CROWD, STEPS = 1000, (1, 8, 64)
+#: Rows that a task compares at once.
+ROWS = 100_000
 #: Texts and shingles in a block of a large group.
 BLOCK_TEXTS, BLOCK_SHINGLES = 800, 2_000_000
 
 
-def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
+def certainty(length: int, similarity: float) -> float:
+    """What one tree adds to the chance of a meeting at that prefix length: minus the logarithm of its miss."""
+    return -math.log(max(1e-300, 1 - similarity**length))
+
+
+def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     """The longest prefix that texts of that similarity share in some tree with at least that chance."""
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
-        depth -= 1
-    return depth
+    enough = -math.log(max(1e-300, 1 - recall))
+    return max([1, *(n for n in range(1, DEPTH + 1) if TREES * certainty(n, similarity) >= enough)])
+
+
+def least_agreement(similarity: float = SIMILARITY) -> int:
+    """Equal hashes in the sketches of texts of that similarity: four standard deviations below the mean."""
+    return math.floor(SKETCH * similarity - 4 * math.sqrt(SKETCH * similarity * (1 - similarity)))
 
 
-def signatures(texts: list[str | None], depth: int, trees: int = TREES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two text keys, number of shingles, and hashes of the signatures' prefixes, for each text."""
+def signatures(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Two text keys, number of shingles, signatures (two bytes a hash, tree by tree) and sketch of each text."""
     hashes, _, _, bounds = arrays.words(*arrays.characters(texts))
     runs, starts = arrays.shingles(hashes, bounds)
     count = np.diff(starts)
-    keys, prefixes = np.zeros((len(texts), 2), np.uint64), np.zeros((len(texts), trees), np.uint64)
+    keys, least = np.zeros((len(texts), 2), np.uint64), np.zeros((len(texts), TREES, DEPTH), np.uint64)
     some = np.flatnonzero(count)
     if len(some):
         place = arrays.mixed(np.arange(len(hashes), dtype=np.uint64) - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.uint64) + np.uint64(1))
         for k in (0, 1):  # sums over words mixed with their places
             keys[some, k] = np.add.reduceat(arrays.mixed(hashes * np.uint64(2 * k + 1) + place), bounds[:-1][some])
-        multiplier = np.random.default_rng(11).integers(1, 1 << 63, (trees, depth), dtype=np.uint64) | np.uint64(1)
-        for t in range(trees):
-            own = np.full(len(some), t + 1, np.uint64)
-            for m in multiplier[t]:
-                own = arrays.mixed(own + np.minimum.reduceat(runs * m, starts[:-1][some]))
-            prefixes[some, t] = own
-    return keys, count, prefixes
+        multiplier = np.random.default_rng(11).integers(1, 1 << 63, (TREES, DEPTH), dtype=np.uint64) | np.uint64(1)
+        for t, d in np.ndindex(TREES, DEPTH):
+            least[some, t, d] = arrays.mixed(np.minimum.reduceat(runs * multiplier[t, d], starts[:-1][some]))
+    sketch = least[:, :, : SKETCH // TREES].astype(np.uint8).reshape(len(texts), SKETCH)
+    return keys, count, (least >> np.uint64(48)).astype(np.uint16).reshape(len(texts), -1), sketch
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    """One binary value for each row of a table of numbers."""
+    size = rows.shape[1] * rows.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.arange(len(rows) + 1, dtype=np.int32) * size), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def joined(group: np.ndarray, sketch: np.ndarray, least: int) -> np.ndarray:
+    """For each row the first row that agreeing sketches connect it with, within its ``group`` (ascending)."""
+    head = np.arange(len(group))
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(group)]])
+    size = np.diff(edges)
+    small = np.repeat(size <= 32, size)
+    links = []
+    for step in range(1, min(32, size.max(initial=0))):  # small groups all at once
+        a = np.flatnonzero(small[:-step] & (group[:-step] == group[step:]))
+        links.append(a[(sketch[a] == sketch[a + step]).sum(1) >= least] + np.array([[0], [step]]))
+    if links:
+        a, b = np.concatenate(links, 1)
+        while (head[a] != head[b]).any():
+            low = np.minimum(head[a], head[b])
+            np.minimum.at(head, a, low)
+            np.minimum.at(head, b, low)
+    for start, end in zip(edges[:-1][size > 32], edges[1:][size > 32], strict=True):
+        rest = np.arange(start, end)
+        while len(rest):
+            first, front, rest = rest[0], rest[:1], rest[1:]
+            while len(front) and len(rest):  # what is found leaves the rest, so that groups of copies take few steps
+                hit = (sketch[rest] == sketch[front[0]]).sum(1) >= least
+                head[rest[hit]] = first
+                front, rest = np.concatenate([front[1:], rest[hit]]), rest[~hit]
+    return head
+
+
+def _nodes(texts: DataFrame, length: F.Column) -> DataFrame:
+    """``texts`` (node, tree, signature) with the key of the node at that prefix length."""
+    prefix = F.substring("signature", F.col("tree") * (2 * DEPTH) + 1, length * 2)
+    return texts.withColumn("length", length).withColumn("key", F.xxhash64("tree", "length", prefix))
+
+
+def candidates(texts: DataFrame, scratch: Scratch, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """a, b: connections between all ``texts`` (node, signature, sketch) that share a node and whose sketches agree."""
+    short = prefix_length(similarity, recall)
+    trees = texts.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    first = _nodes(trees, F.lit(short)).select("node", "tree", "key")
+    met = scratch.keep(first.join(first.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
+
+    # Longer prefixes, for the trees in which a text's short one is crowded.
+    crowded = met.where(F.col("n") > CROWD).select("node", "tree").join(texts.select("node", "signature"), "node")
+    longer = _nodes(crowded.withColumn("length", F.explode(F.sequence(F.lit(short), F.lit(DEPTH)))), F.col("length")).select("node", "tree", "length", "key")
+    longer = scratch.keep(longer.join(longer.groupBy("key").agg(F.count("*").alias("n")), "key"))
+    worth = F.array(*[F.lit(certainty(n, similarity)) for n in range(1, DEPTH + 1)])
+    limits = [CROWD * s for s in STEPS]
+    fits = longer.groupBy("node", "tree").agg(*[F.coalesce(F.min(F.when(F.col("n") <= m, F.col("length"))), F.lit(DEPTH)).alias(f"l{i}") for i, m in enumerate(limits)])
+    sums = fits.groupBy("node").agg(F.count("*").alias("trees"), *[F.sum(F.element_at(worth, F.col(f"l{i}"))).alias(f"s{i}") for i in range(len(limits))])
+    others = (TREES - F.col("trees")) * certainty(short, similarity)
+    enough = -math.log(max(1e-300, 1 - recall))
+    step = F.coalesce(*[F.when(F.col(f"s{i}") + others >= enough, F.lit(i)) for i in range(len(limits))], F.lit(len(limits)))
+    length = F.element_at(F.array(*[F.col(f"l{i}") for i in range(len(limits))], F.lit(short)), F.col("step") + 1)
+    chosen = fits.join(sums.select("node", step.alias("step")), "node").select("node", "tree", length.alias("length"))
+    used = longer.join(chosen, ["node", "tree", "length"]).where("n > 1").select("key").distinct()
+    members = scratch.keep(met.where(F.col("n") <= CROWD).select("node", "key", "n").unionByName(longer.join(used, "key", "left_semi").select("node", "key", "n")))
+
+    # A node is compared in tiles, each pair of which is a group of its own.
+    tiles = F.ceil(F.col("n") / CROWD).cast("int")
+    tiled = members.join(texts.select("node", "sketch"), "node").select("node", "sketch", "key", tiles.alias("tiles"), F.pmod(F.xxhash64("node"), tiles).cast("int").alias("tile"))
+    rows = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "node", "sketch", F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other")).alias("group"))
+    tasks = 1 + (members.agg(F.sum(tiles)).first()[0] or 0) // ROWS
+    least = least_agreement(similarity)
+
+    def connected(table: pa.Table) -> pa.Table:
+        table = table.select(["node", "group", "sketch"]).sort_by([("group", "ascending"), ("node", "ascending")])
+        node = table.column("node").to_numpy()
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+        head = node[joined(table.column("group").to_numpy(), sketch, least)]
+        return pa.table({"a": node[head < node], "b": head[head < node]})
+
+    return rows.groupBy(F.pmod("group", F.lit(tasks)).alias("task")).applyInArrow(connected, "a long, b long").distinct()
 
 
 def compared(table: pa.Table, similarity: float = SIMILARITY) -> pa.Table:
@@ -100,16 +198,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     text of fewer than five words has one shingle; texts without words are alone. Rows that repeat
     an id count as copies; rows without an id get no class unless a copy has one.
     """
-    scratch, depth = Scratch(docs.sparkSession, "near-duplicates"), prefix_length(similarity, recall)
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("text")
             for a, b in arrays.runs(column):
-                keys, count, prefixes = signatures(column.slice(a, b - a).to_pylist(), depth)
+                keys, count, signature, sketch = signatures(column.slice(a, b - a).to_pylist())
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(a, b - a), "k1": keys[:, 0].view(np.int64), "k2": np.ascontiguousarray(keys[:, 1]).view(np.int64), "shingles": count.astype(np.int64),
-                    "prefixes": pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * TREES, pa.int32()), prefixes.ravel().view(np.int64)),
+                    "signature": _binary(signature), "sketch": _binary(sketch),
                 })
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,15 +221,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
                 yield pa.RecordBatch.from_arrays([*(c.slice(a, b - a) for c in batch.columns[1:]), pa.array(sets, pa.binary())], [*batch.schema.names[1:], "set"])
 
     rows = scratch.keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        signed, "doc_id long, k1 long, k2 long, shingles long, prefixes array<long>"))
+        signed, "doc_id long, k1 long, k2 long, shingles long, signature binary, sketch binary"))
     texts = scratch.keep(rows.where("shingles > 0").groupBy("k1", "k2").agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"), F.first("prefixes").alias("prefixes")))
-    leaves = texts.where("node IS NOT NULL").select("node", F.explode("prefixes").alias("prefix"))
-    heads = leaves.groupBy("prefix").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    met = leaves.join(heads, "prefix").where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
-    candidates = components(met, scratch, "candidates")
+        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")))
+    near = components(candidates(texts.where("node IS NOT NULL"), scratch, similarity, recall), scratch, "candidates")
 
-    sized = candidates.join(texts, "node").select("node", "root", "copies", "shingles")
+    sized = near.join(texts, "node").select("node", "root", "copies", "shingles")
     blocks = sized.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = sized.join(blocks, "root").select("node", "root", "copies", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
     sets = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(placed, "node").select("text", "node", "root", "copies", "blocks", "block")
