@@ -7,7 +7,7 @@ used first: where a common passage makes a short prefix crowded, the prefix stay
 in the text's other trees make up for it. Only if all trees together miss the target are larger nodes
 used, by as many steps of size as it takes.
 
-Texts of a node are candidates if a sketch of more hashes agrees; what sketches connect is compared
+Texts of a node are candidates if their sketches, the hashes of all trees, agree; what sketches connect is compared
 exactly. Equal texts are one text with a number of copies. A large group is split into blocks and each
 pair of blocks compared in a task of its own, which returns sums and a spanning forest, no pairs.
 """
@@ -28,8 +28,8 @@ from hitlens.session import Scratch
 
 SIMILARITY, RECALL = 0.8, 0.995
 TREES, DEPTH = 16, 8
-#: Hashes of a sketch, one byte each: the first of each signature.
-SKETCH = 64
+#: Hashes of a sketch, one byte each: those of all signatures.
+SKETCH = TREES * DEPTH
 #: Texts of a node that is used without a second thought, and how much larger nodes are at each further step.
 CROWD, STEPS = 1000, (1, 8, 64)
 #: Rows that a task compares at once.
@@ -68,8 +68,8 @@ def signatures(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
         multiplier = np.random.default_rng(11).integers(1, 1 << 63, (TREES, DEPTH), dtype=np.uint64) | np.uint64(1)
         for t, d in np.ndindex(TREES, DEPTH):
             least[some, t, d] = arrays.mixed(np.minimum.reduceat(runs * multiplier[t, d], starts[:-1][some]))
-    sketch = least[:, :, : SKETCH // TREES].astype(np.uint8).reshape(len(texts), SKETCH)
-    return keys, count, (least >> np.uint64(48)).astype(np.uint16).reshape(len(texts), -1), sketch
+    least = least.reshape(len(texts), -1)
+    return keys, count, (least >> np.uint64(48)).astype(np.uint16), least.astype(np.uint8)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:

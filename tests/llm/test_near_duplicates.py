@@ -62,13 +62,13 @@ def test_rows_are_joined_by_agreeing_sketches():
     for i in range(1, len(group)):  # chains of like rows
         if chance.random() < 0.6:
             sketch[i] = sketch[max(0, i - chance.integers(1, 4))]
-            sketch[i, chance.integers(0, near_duplicates.SKETCH, 12)] = 9
+            sketch[i, chance.integers(0, near_duplicates.SKETCH, 24)] = 9
     want = np.arange(len(group))
-    near = [(a, b) for a, b in itertools.combinations(range(len(group)), 2) if group[a] == group[b] and (sketch[a] == sketch[b]).sum() >= 40]
+    near = [(a, b) for a, b in itertools.combinations(range(len(group)), 2) if group[a] == group[b] and (sketch[a] == sketch[b]).sum() >= 80]
     for _ in group:
         for a, b in near:
             want[a] = want[b] = min(want[a], want[b])
-    assert len(near) > 20 and (near_duplicates.joined(group, sketch, 40) == want).all()
+    assert len(near) > 20 and (near_duplicates.joined(group, sketch, 80) == want).all()
 
 
 def test_recall_target_sets_the_prefix_length():
