@@ -1,8 +1,9 @@
 """Benchmark items inside training documents: BM25 retrieval with block-max pruning, then exact overlap.
 
 The index holds the benchmark; the passages of every document are the queries. For each term the index
-knows the most it can add to the score of any item, and of any item in each block of BLOCK items. A
-passage, and then a block, whose bounds can't reach the threshold is skipped without being scored. An
+knows the most it can add to the score of any item, and of any item in each block of BLOCK items, but for
+terms of very many blocks, which count with the former everywhere. A passage, and then a block, whose bounds
+can't reach the threshold is skipped without being scored. An
 item scores against its own text: it is retrieved from SHARE of that on. What is retrieved counts if
 the runs of five words of both its question and its answer are found in the document. Of a question or
 answer of fewer words the whole sequence must be there, and if both are that short, in this order.
@@ -26,8 +27,10 @@ from hitlens.llm import arrays
 PASSAGE = 128
 SHARE, OVERLAP = 0.85, 0.8
 BLOCK = 4
-#: Items of one index. A larger benchmark is searched index by index, so that none outgrows a worker.
-INDEX_ITEMS = 1000
+#: Characters of one index, which takes up to about 40 bytes for each. A larger benchmark is searched index by index.
+INDEX_CHARS = 10_000_000
+#: A term in more blocks than this, and than one in eight, has no bounds by block.
+COMMON = 64
 K1, B = 1.2, 0.75
 
 
@@ -49,8 +52,8 @@ class BenchmarkIndex:
         common = Counter(np.concatenate([np.unique(h) for _, h in parts]).tolist() if parts else [])
         parts.sort(key=lambda p: max((common[h], h) for h in p[1].tolist())[::-1])  # blocks of like items have tighter bounds
         self.ids = [items[k][0] for k, _ in parts]
-        sides = [self._runs([side for k, _ in parts for side in [question_and_answer(items[k][1])[n]]]) for n in (0, 1)]
-        self.sides = list(zip(*sides, strict=True))
+        self.owner = [k for k, _ in parts]
+        self.sides = list(zip(*map(self._runs, zip(*[question_and_answer(t) for _, t in items], strict=True)), strict=True))
         self.terms, code = np.unique(np.concatenate([h for _, h in parts]) if parts else np.zeros(0, np.uint64), return_inverse=True)
         self.maybe = np.zeros(1 << 22, bool)  # most words of a text are told apart by their hash's first bits
         self.maybe[self.terms >> np.uint64(42)] = True
@@ -65,8 +68,19 @@ class BenchmarkIndex:
         self.own = np.bincount(owner, weight, len(parts))
         bounds = np.searchsorted(owner, np.arange(len(parts) + 1))
         self.postings = [(code[a:b], weight[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        self.most = np.zeros((len(self.terms), -(-len(parts) // BLOCK)), np.float32)  # by term and block
-        np.maximum.at(self.most, (code, owner // BLOCK), weight * 1.0001)
+        blocks = max(1, -(-len(parts) // BLOCK))
+        pair = code * blocks + owner // BLOCK
+        order = np.argsort(pair, kind="stable")
+        first = np.flatnonzero(np.diff(pair[order], prepend=-1))
+        code, block = np.divmod(pair[order][first], blocks)
+        bound = np.maximum.reduceat(weight[order], first) * 1.0001 if len(first) else weight
+        self.most = np.zeros(len(self.terms))  # by term
+        np.maximum.at(self.most, code, bound)
+        size = np.bincount(code, minlength=len(self.terms))
+        self.common = size > max(COMMON, blocks // 8)
+        rare = ~self.common[code]
+        self.block, self.bound = block[rare].astype(np.int32), bound[rare].astype(np.float32)  # by term, then block
+        self.start = np.concatenate([[0], np.cumsum(np.where(self.common, 0, size))])
         self.least = np.minimum.reduceat(self.own, np.arange(0, len(parts), BLOCK)) * SHARE if parts else np.zeros(0)
 
     @staticmethod
@@ -94,15 +108,16 @@ class BenchmarkIndex:
         width = len(self.terms)
         pair = np.unique(np.concatenate([passage * width + at, (passage + 1) * width + at]))
         passage, term = np.divmod(pair, width)
-        bound = np.bincount(passage, self.most.max(1)[term], first[-1])
+        bound = np.bincount(passage, self.most[term], first[-1])
         keep = bound[passage] >= self.least.min()
         passage, term = passage[keep], term[keep]
         found: dict[tuple[int, int], tuple[float, float]] = {}
         if len(passage):
             begin = np.flatnonzero(np.diff(passage, prepend=-1))
-            for low in range(0, len(begin), 2000):
-                own = np.append(begin, len(passage))[low : low + 2001]
-                blocks = np.add.reduceat(self.most[term[own[0] : own[-1]]], own[:-1] - own[0])
+            some = int(np.clip(1_000_000 // len(self.least), 1, 500))
+            for low in range(0, len(begin), some):
+                own = np.append(begin, len(passage))[low : low + some + 1]
+                blocks = self._bounds(term[own[0] : own[-1]], np.repeat(np.arange(len(own) - 1), np.diff(own)), len(own) - 1)
                 for p, block in np.argwhere(blocks >= self.least):
                     have = term[own[p] : own[p + 1]]
                     k = int(np.searchsorted(first, passage[own[p]], side="right") - 1)
@@ -116,11 +131,19 @@ class BenchmarkIndex:
                                 found[k, self.ids[item]] = (float(score), overlap)
         return [(k, i, *v) for (k, i), v in found.items()]
 
+    def _bounds(self, term: np.ndarray, passage: np.ndarray, passages: int) -> np.ndarray:
+        """The most that any item of a block can score, by passage and block."""
+        size = self.start[term + 1] - self.start[term]
+        at = np.repeat(self.start[term] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        cell = np.repeat(passage * len(self.least), size) + self.block[at]
+        everywhere = np.bincount(passage, self.most[term] * self.common[term], passages)
+        return np.bincount(cell, self.bound[at], passages * len(self.least)).reshape(passages, -1) + everywhere[:, None]
+
     def _overlap(self, item: int, words: np.ndarray) -> float:
         """The lesser share of the question's and the answer's runs that the text has; a short side is there as a whole or not."""
         runs, _ = arrays.shingles(words, np.array([0, len(words)]))
         shares, short = [], []
-        for side, long in self.sides[item]:
+        for side, long in self.sides[self.owner[item]]:
             if long:
                 shares.append(np.isin(side, runs).mean())
             elif len(side):
@@ -142,9 +165,9 @@ def places(sequence: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
-    """Indexes of at most about INDEX_ITEMS items each that together hold ``benchmark`` (item_id, text)."""
+    """Indexes of at most about INDEX_CHARS characters each that together hold ``benchmark`` (item_id, text)."""
     items = benchmark.where("length(text) > 0").select(F.col("item_id").cast("long"), "text")
-    shards = max(1, -(-items.count() // INDEX_ITEMS))
+    shards = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // INDEX_CHARS))
     numbered = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
     for shard in range(shards):
         yield BenchmarkIndex([(r["item_id"], r["text"]) for r in numbered.where(F.col("shard") == shard).orderBy("item_id", "text").collect()])
