@@ -9,7 +9,8 @@ As its value for a word is a weighted sum over the word's letter runs, the landm
 table of weights after training, and scoring is a few array operations per letter.
 
 Labels belong to texts, not to words: in each round of training, the word of a toxic text that scores
-highest stands for the text, against the highest words of clean texts. A text scores as its highest word.
+highest stands for the text, against the highest words of clean texts in this and all earlier rounds. A
+text scores as its highest word; in very long words, as of texts without blanks, short stretches count as words.
 """
 
 from __future__ import annotations
@@ -27,26 +28,28 @@ from pyspark.sql import functions as F
 from hitlens.llm import arrays
 
 #: Labelled texts learned from: at most so many of each label.
-DOCUMENTS = 1500
+DOCUMENTS = 3000
 SPAN, DECAY = 5, 0.7
-LANDMARKS, ROUNDS, COST = 200, 6, 10.0
+LANDMARKS, ROUNDS, COST = 600, 6, 10.0
 #: Least surprise, in nats, of a word that never occurs in clean texts.
 SURE = 12
 #: A text is called toxic from this score on.
 TOXIC_FROM = 0.7
 _GAPS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
-_LONGEST = 64
+#: Words of more letters, as in texts without blanks, are scored by their highest stretch of one of these lengths.
+LONG, STRETCHES = 32, range(6, 11)
+#: Longer texts are scored in parts of about so many characters.
+PART = 1_000_000
+#: Two words of several letters, between which a text can be cut without cutting a word, one spelled with blanks included.
+_BETWEEN = re.compile(r"[^\W\d_]{2}\s+[^\W\d_]{2}")
 
 
-def _norms() -> np.ndarray:
-    """Length of a word's feature vector by its letters, each run counted by itself."""
-    out = np.ones(_LONGEST + 1)
-    for n in range(2, _LONGEST + 1):
-        out[n] = np.sqrt(sum(max(0, n + 1 - b) * DECAY ** (2 * (b - 2)) for _, b in _GAPS))
-    return out
-
+def _norm(letters: np.ndarray | int) -> np.ndarray:
+    """Length of the feature vector of a word with so many letters and the white space before it, each run counted by itself.
 
-_NORMS = _norms()
+    Words of fewer than four letters count as of four: the start of an insult alone shouldn't look like all of it.
+    """
+    return np.sqrt(sum(np.maximum(0, np.maximum(letters, 4) + 1 - b) * DECAY ** (2 * (b - 2)) for _, b in _GAPS))
 
 
 def _letters(points: np.ndarray, starts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,6 +87,15 @@ def _runs(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         yield last, (wide[last - b] << 12) | (wide[last - b + a] << 6) | wide[last], DECAY ** (b - 2)
 
 
+def parts(text: str) -> Iterator[str]:
+    """The text in parts of about PART characters that cut no word; one without blanks stays whole."""
+    at = 0
+    while len(text) - at > PART and (gap := _BETWEEN.search(text, at + PART)):
+        yield text[at : gap.start() + 2]
+        at = gap.start() + 2
+    yield text[at:]
+
+
 @dataclass
 class ToxicityModel:
     """``classes`` maps code points to letter classes, ``weights`` scores letter runs, ``slope`` and ``shift`` give odds."""
@@ -100,11 +112,44 @@ class ToxicityModel:
             value[last] += np.float32(weight) * self.weights[key]
         blank = np.flatnonzero(codes == 0)
         size = np.diff(blank, append=len(codes)) - 1
-        total = np.add.reduceat(value, blank) / _NORMS[np.minimum(size, _LONGEST)]
+        total = np.add.reduceat(value, blank) / _norm(size)
+        if (size > LONG).any():
+            inside = np.repeat(size > LONG, size + 1)
+            total[size > LONG] = self._stretches(codes[inside])
         return total[size > 0], blank[size > 0]
 
+    def _stretches(self, codes: np.ndarray) -> np.ndarray:
+        """For each word, all longer than any stretch, the value of its highest stretch, each taken as a word of its own."""
+        blank = np.flatnonzero(codes == 0)
+        ends = np.append(blank[1:], len(codes))
+        padded = np.concatenate([codes, np.zeros(SPAN, np.uint8)]).astype(np.int32)
+        opening = np.zeros(len(codes))  # values of the runs from the white space that a word beginning here would follow
+        inner = {b: np.zeros(len(codes) + 1) for _, b in _GAPS}  # values of the runs that end before a place
+        for (a, b), (last, key, weight) in zip(_GAPS, _runs(codes), strict=True):
+            inner[b][last + 1] += weight * self.weights[key]
+            opening += weight * self.weights[(padded[a - 1 : a - 1 + len(codes)] << 6) | padded[b - 1 : b - 1 + len(codes)]]
+        for before in inner.values():
+            np.cumsum(before, out=before)
+        opening[blank] = -np.inf
+        highest = np.full(len(blank), -np.inf)
+        for n in STRETCHES:
+            total = opening.copy()
+            for b, before in inner.items():
+                total[: len(codes) - n + 1] += before[n:] - before[b : len(before) - n + b]
+            for k in range(1, n):  # stretches that reach into the next word
+                total[ends - k] = -np.inf
+            highest = np.maximum(highest, np.maximum.reduceat(total, blank) / _norm(n))
+        return highest
+
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Probability that each text is toxic; 0 for texts without a letter."""
+        long = [i for i, t in enumerate(texts) if t and len(t) > PART]
+        out = self._scores([None if t and len(t) > PART else t for t in texts])
+        for i in long:  # a text scores as its highest word, so its parts can be scored one by one
+            out[i] = max(self._scores([part])[0] for part in parts(texts[i]))
+        return out
+
+    def _scores(self, texts: list[str | None]) -> np.ndarray:
         points, starts = arrays.characters(texts)
         codes, bounds = _letters(points, starts, self.classes)
         value, place = self.word_values(np.concatenate([np.zeros(1, np.uint8), codes]))
@@ -136,32 +181,39 @@ def _machine(x: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
     return w
 
 
-def without_copies(texts: list[str]) -> list[str]:
-    """The texts but for copies of earlier ones, whose words would count as if many texts had them.
+def traits(text: str) -> tuple[list[str], list[int]]:
+    """What training needs of a text: its different words, and the least of its five-word runs under a few hash functions."""
+    hashes, _, _, bounds = arrays.words(*arrays.characters([text]))
+    runs, _ = arrays.shingles(hashes, bounds)
+    least = [int(arrays.mixed(runs + np.uint64(k)).min().view(np.int64)) for k in range(6)] if len(runs) else []
+    return sorted(set(re.sub(r"[^\w\s]|[\d_]", "", text.lower()).split())), least
 
-    Copies, near ones too, are told by the least of their five-word runs under a few hash functions.
-    """
+
+def without_copies(texts: list[tuple[list[str], list[int]]]) -> list[list[str]]:
+    """Words of the texts but for copies of earlier ones, near ones too, whose words would count as if many texts had them."""
     seen: set[int] = set()
     out = []
-    for text in texts:
-        hashes, _, _, bounds = arrays.words(*arrays.characters([text]))
-        runs, _ = arrays.shingles(hashes, bounds)
-        least = {int(arrays.mixed(runs + np.uint64(k)).min()) for k in range(6)} if len(runs) else set()
-        if not least & seen:
-            out.append(text)
-        seen |= least
+    for words, least in texts:
+        if seen.isdisjoint(least):
+            out.append(words)
+        seen.update(least)
     return out
 
 
 def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
     """Learns from whole texts. Without texts of either label every text gets the score 0."""
+    return fit([traits(t) for t in toxic], [traits(t) for t in clean])
+
+
+def fit(toxic: list[tuple[list[str], list[int]]], clean: list[tuple[list[str], list[int]]]) -> ToxicityModel:
+    """Learns from the traits of texts."""
     fold, letter = arrays.tables()
     toxic, clean = without_copies(toxic), without_copies(clean)
-    found = [set(re.sub(r"[^\w\s]|[\d_]", "", t.lower()).split()) for t in (*toxic, *clean)]
+    found = [*toxic, *clean]
     names = sorted(set().union(*found)) if found else []
     number = {w: i for i, w in enumerate(names)}
     owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    word = np.array([number[w] for f in found for w in sorted(f)], int)
+    word = np.array([number[w] for f in found for w in f], int)
     seen = Counter("".join(names))
     classes = np.where(letter[:0x20000], 63, 255).astype(np.uint8)
     rank = {ord(c): i for i, (c, _) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:62], 1)}
@@ -194,7 +246,7 @@ def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
         text, _ = _letters(*arrays.characters(["\n".join(names[i] for i in words)]), classes)
         text = np.concatenate([np.zeros(1, np.uint8), text[:-1]])
         at = np.cumsum(text == 0) - 1
-        norm = _NORMS[np.minimum(np.bincount(at) - 1, _LONGEST)]
+        norm = _norm(np.bincount(at) - 1)
         rows = [(at[last], key, weight / norm[at[last]]) for last, key, weight in _runs(text)]
         return tuple(np.concatenate(c) for c in zip(*rows, strict=True))
 
@@ -208,9 +260,13 @@ def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
     sure = np.flatnonzero((used[0] * np.log(len(found) / len(toxic)) >= SURE) & (used[1] == 0))
     chance = np.random.default_rng(7)
     value = value_of_words()
+    mistaken = np.zeros(0, int)  # the highest words of clean texts in any round so far: a later one must not forget them
+    rounds = []
     for _ in range(ROUNDS):
         positive = np.concatenate([highest(value, np.flatnonzero(is_toxic)), np.repeat(sure, 3)])
-        negative = np.concatenate([highest(value, np.flatnonzero(~is_toxic)), chance.choice(len(names), 1500)])
+        hardest = highest(value, np.flatnonzero(~is_toxic))
+        mistaken = np.union1d(mistaken, hardest)
+        negative = np.concatenate([hardest, mistaken, chance.choice(len(names), 1500)])
         negative = negative[used[1][negative] > 0]
         often = [w for w, _ in Counter(positive.tolist()).most_common(LANDMARKS // 2)]
         marks = np.unique(np.concatenate([often, negative[: LANDMARKS // 2]]).astype(int))
@@ -236,10 +292,15 @@ def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
         w = _machine((kernel @ root)[kept], y[kept], COST)
         model.weights = np.zeros(1 << 18, np.float32)
         model.weights[keys] = (root @ w[:-1]) @ basis
-        value = value_of_words() + w[-1]
+        rounds.append((model.weights, w[-1]))
+        value = value_of_words()
+    # Rounds differ in which words they get wrong, so the mean of the later ones is surer than the last.
+    model.weights = np.mean([r[0] for r in rounds[ROUNDS // 2 :]], 0)
+    bias = float(np.mean([r[1] for r in rounds[ROUNDS // 2 :]]))
+    value = value_of_words() + bias
     top = np.array([value[highest(value, np.flatnonzero(m))].mean() for m in (is_toxic, ~is_toxic)])
     model.slope = 6 / max(0.1, top[0] - top[1])  # odds of e^3 at the mean of either side
-    model.shift = float(model.slope * (w[-1] - top.mean()))
+    model.shift = float(model.slope * (bias - top.mean()))
     return model
 
 
@@ -250,12 +311,21 @@ def learn(docs: DataFrame, labels: DataFrame, documents: int = DOCUMENTS) -> Tox
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-    texts: dict[int, list[str]] = {0: [], 1: []}
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, text in zip(batch.column("place").to_pylist(), batch.column("text"), strict=True):
+                words, least = traits(text.as_py())
+                yield pa.RecordBatch.from_pylist([{"place": place, "words": words, "least": least}], pa.schema({"place": pa.int64(), "words": pa.list_(pa.string()), "least": pa.list_(pa.int64())}))
+
+    texts: dict[int, list] = {0: [], 1: []}
     for row in known.groupBy("toxic").agg(F.count("*").alias("n")).collect():
         below = int(min(1.0, 2 * documents / row["n"]) * (1 << 30))  # about twice the ids, of which the first are taken
         some = known.where((F.col("toxic") == row["toxic"]) & (order < below)).orderBy(order, "doc_id").limit(documents)
-        texts[int(row["toxic"] > 0)] += [r["text"] for r in docs.where("text IS NOT NULL").join(some, "doc_id", "left_semi").select("text").orderBy(F.xxhash64("doc_id"), "text").collect()]
-    return train(texts[1], texts[0])
+        chosen = docs.where("text IS NOT NULL").join(some, "doc_id", "left_semi").select(F.xxhash64("doc_id").alias("place"), "text")
+        found = chosen.mapInArrow(described, "place long, words array<string>, least array<long>").collect()
+        texts[int(row["toxic"] > 0)] += [(r["words"], r["least"]) for r in sorted(found)]
+    return fit(texts[1], texts[0])
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
