@@ -165,10 +165,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(np.clip(-(self.slope * highest + self.shift), -50, 50))) * some
 
 
-def _machine(x: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
-    """Weights (bias last) of a linear machine with squared hinge loss, by Newton steps."""
+def _machine(x: np.ndarray, y: np.ndarray, times: np.ndarray, cost: float) -> np.ndarray:
+    """Weights (bias last) of a linear machine with squared hinge loss, by Newton steps; each row counts so many ``times``."""
     x = np.concatenate([x, np.ones((len(x), 1))], 1)
-    share = cost / np.where(y > 0, max(1, (y > 0).sum()), max(1, (y < 0).sum()))  # both sides weigh the same
+    share = cost * times / np.where(y > 0, max(1, times[y > 0].sum()), max(1, times[y < 0].sum()))  # both sides weigh the same
     w = np.zeros(x.shape[1])
     ridge = np.eye(x.shape[1]) * 1e-3
     for _ in range(20):
@@ -181,15 +181,15 @@ def _machine(x: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
     return w
 
 
-def traits(text: str) -> tuple[list[str], list[int]]:
-    """What training needs of a text: its different words, and the least of its five-word runs under a few hash functions."""
+def traits(text: str) -> tuple[str, list[int]]:
+    """What training needs of a text: its different words in one string, and the least of its five-word runs under a few hash functions."""
     hashes, _, _, bounds = arrays.words(*arrays.characters([text]))
     runs, _ = arrays.shingles(hashes, bounds)
     least = [int(arrays.mixed(runs + np.uint64(k)).min().view(np.int64)) for k in range(6)] if len(runs) else []
-    return sorted(set(re.sub(r"[^\w\s]|[\d_]", "", text.lower()).split())), least
+    return " ".join(sorted(set(re.sub(r"[^\w\s]|[\d_]", "", text.lower()).split()))), least
 
 
-def without_copies(texts: list[tuple[list[str], list[int]]]) -> list[list[str]]:
+def without_copies(texts: list[tuple[str, list[int]]]) -> list[str]:
     """Words of the texts but for copies of earlier ones, near ones too, whose words would count as if many texts had them."""
     seen: set[int] = set()
     out = []
@@ -205,15 +205,17 @@ def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
     return fit([traits(t) for t in toxic], [traits(t) for t in clean])
 
 
-def fit(toxic: list[tuple[list[str], list[int]]], clean: list[tuple[list[str], list[int]]]) -> ToxicityModel:
+def fit(toxic: list[tuple[str, list[int]]], clean: list[tuple[str, list[int]]]) -> ToxicityModel:
     """Learns from the traits of texts."""
     fold, letter = arrays.tables()
     toxic, clean = without_copies(toxic), without_copies(clean)
-    found = [*toxic, *clean]
-    names = sorted(set().union(*found)) if found else []
-    number = {w: i for i, w in enumerate(names)}
-    owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    word = np.array([number[w] for f in found for w in f], int)
+    number: dict[str, int] = {}
+    found = [np.array([number.setdefault(w, len(number)) for w in words.split()], np.int32) for words in (*toxic, *clean)]
+    names = sorted(number)
+    place = np.zeros(len(names), np.int32)
+    place[[number[w] for w in names]] = np.arange(len(names))
+    owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
+    word = place[np.concatenate([np.zeros(0, np.int32), *found])]
     seen = Counter("".join(names))
     classes = np.where(letter[:0x20000], 63, 255).astype(np.uint8)
     rank = {ord(c): i for i, (c, _) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:62], 1)}
@@ -238,8 +240,10 @@ def fit(toxic: list[tuple[list[str], list[int]]], clean: list[tuple[list[str], l
 
     def highest(value: np.ndarray, own: np.ndarray) -> np.ndarray:
         """The highest word of each text among the given pairs of text and word."""
-        order = np.lexsort((value[word[own]], owner[own]))
-        return word[own][order][np.flatnonzero(np.diff(owner[own][order], append=-1))]
+        order = np.argsort(value, kind="stable")
+        rank = np.zeros(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        return order[np.maximum.reduceat(rank[word[own]], np.flatnonzero(np.diff(owner[own], prepend=-1)))]
 
     def features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Letter runs of some words: word (by place in ``words``), key, normed weight."""
@@ -263,8 +267,8 @@ def fit(toxic: list[tuple[list[str], list[int]]], clean: list[tuple[list[str], l
     mistaken = np.zeros(0, int)  # the highest words of clean texts in any round so far: a later one must not forget them
     rounds = []
     for _ in range(ROUNDS):
-        positive = np.concatenate([highest(value, np.flatnonzero(is_toxic)), np.repeat(sure, 3)])
-        hardest = highest(value, np.flatnonzero(~is_toxic))
+        positive = np.concatenate([highest(value, is_toxic), np.repeat(sure, 3)])
+        hardest = highest(value, ~is_toxic)
         mistaken = np.union1d(mistaken, hardest)
         negative = np.concatenate([hardest, mistaken, chance.choice(len(names), 1500)])
         negative = negative[used[1][negative] > 0]
@@ -274,22 +278,24 @@ def fit(toxic: list[tuple[list[str], list[int]]], clean: list[tuple[list[str], l
         keys, column = np.unique(key, return_inverse=True)
         basis = np.zeros((len(marks), len(keys)))
         np.add.at(basis, (row, column), weight)
-        some = np.concatenate([positive, negative])
+        positive, often = np.unique(positive, return_counts=True)
+        negative, seldom = np.unique(negative, return_counts=True)
+        some, times = np.concatenate([positive, negative]), np.concatenate([often, seldom])
         row, key, weight = features(some)
         at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
         kernel = np.zeros((len(some), len(marks)))
-        for a in range(0, len(some), 500):
+        for a in range(0, len(some), 500):  # in parts, as the table of words by runs is large
             own = (row >= a) & (row < a + 500) & (keys[at] == key)
             part = np.zeros((min(500, len(some) - a), len(keys)))
             np.add.at(part, (row[own] - a, at[own]), weight[own])
             kernel[a : a + 500] = part @ basis.T
         # A text whose word resembles that of no two other toxic texts has no word to learn from.
-        support = (kernel[: len(positive)] > 0.5) @ np.bincount(positive, minlength=len(names))[marks]
+        support = (kernel[: len(positive)] > 0.5) @ np.bincount(positive, often, len(names))[marks]
         kept = np.concatenate([support >= min(3, support.max()), np.ones(len(negative), bool)])
         scale, turn = np.linalg.eigh(basis @ basis.T)
         root = turn[:, scale > 1e-6] / np.sqrt(scale[scale > 1e-6])
         y = np.where(np.arange(len(some)) < len(positive), 1.0, -1.0)
-        w = _machine((kernel @ root)[kept], y[kept], COST)
+        w = _machine(kernel[kept] @ root, y[kept], times[kept], COST)
         model.weights = np.zeros(1 << 18, np.float32)
         model.weights[keys] = (root @ w[:-1]) @ basis
         rounds.append((model.weights, w[-1]))
@@ -298,7 +304,7 @@ def fit(toxic: list[tuple[list[str], list[int]]], clean: list[tuple[list[str], l
     model.weights = np.mean([r[0] for r in rounds[ROUNDS // 2 :]], 0)
     bias = float(np.mean([r[1] for r in rounds[ROUNDS // 2 :]]))
     value = value_of_words() + bias
-    top = np.array([value[highest(value, np.flatnonzero(m))].mean() for m in (is_toxic, ~is_toxic)])
+    top = np.array([value[highest(value, m)].mean() for m in (is_toxic, ~is_toxic)])
     model.slope = 6 / max(0.1, top[0] - top[1])  # odds of e^3 at the mean of either side
     model.shift = float(model.slope * (bias - top.mean()))
     return model
@@ -316,14 +322,14 @@ def learn(docs: DataFrame, labels: DataFrame, documents: int = DOCUMENTS) -> Tox
         for batch in batches:
             for place, text in zip(batch.column("place").to_pylist(), batch.column("text"), strict=True):
                 words, least = traits(text.as_py())
-                yield pa.RecordBatch.from_pylist([{"place": place, "words": words, "least": least}], pa.schema({"place": pa.int64(), "words": pa.list_(pa.string()), "least": pa.list_(pa.int64())}))
+                yield pa.RecordBatch.from_pylist([{"place": place, "words": words, "least": least}], pa.schema({"place": pa.int64(), "words": pa.string(), "least": pa.list_(pa.int64())}))
 
     texts: dict[int, list] = {0: [], 1: []}
     for row in known.groupBy("toxic").agg(F.count("*").alias("n")).collect():
         below = int(min(1.0, 2 * documents / row["n"]) * (1 << 30))  # about twice the ids, of which the first are taken
         some = known.where((F.col("toxic") == row["toxic"]) & (order < below)).orderBy(order, "doc_id").limit(documents)
         chosen = docs.where("text IS NOT NULL").join(some, "doc_id", "left_semi").select(F.xxhash64("doc_id").alias("place"), "text")
-        found = chosen.mapInArrow(described, "place long, words array<string>, least array<long>").collect()
+        found = chosen.mapInArrow(described, "place long, words string, least array<long>").collect()
         texts[int(row["toxic"] > 0)] += [(r["words"], r["least"]) for r in sorted(found)]
     return fit(texts[1], texts[0])
 
