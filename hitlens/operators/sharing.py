@@ -9,6 +9,10 @@ from hitlens.functions import text
 from hitlens.session import Scratch
 
 
+# The names of so many clients are sent to every executor (about 200 MB).
+SENT_CLIENTS = 2_000_000
+
+
 def numbered(rows: DataFrame, order: str, scratch: Scratch) -> DataFrame:
     """``rows`` with ``number``, counting from 1 in order of ``order``, which must have no value twice.
 
@@ -30,7 +34,9 @@ def anonymized_lines(reqs: DataFrame, scratch: Scratch) -> DataFrame:
     '-'; what follows the first '?' of a path is cut. The lines parse like any other log.
     """
     firsts = reqs.groupBy("ip").agg(F.min("line_no").alias("first"))
-    clients = numbered(firsts, "first", scratch).select("ip", F.concat(F.lit("client-"), "number").alias("client"))
+    clients = scratch.keep(numbered(firsts, "first", scratch).select("ip", F.concat(F.lit("client-"), "number").alias("client")))
+    if clients.count() <= SENT_CLIENTS:
+        clients = F.broadcast(clients)  # so the lines of a busy client aren't gathered in one task
     mark = F.instr("endpoint", "?")
     path = F.when(mark > 0, F.substring(F.col("endpoint"), F.lit(1), mark)).otherwise(F.col("endpoint"))
     return reqs.join(clients, "ip").select("line_no", text.log_line(

@@ -198,3 +198,24 @@ def test_shuffle_path_equals_broadcast_path(spark):
         results.append(sorted((r.id, r.a_0, round(r.d_0, 9)) for r in fit.assignment.collect()))
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert results[0] == results[1]
+
+
+def test_iterations_write_rows_by_feature_only(spark, monkeypatch):
+    cleaned = cleaned_of(spark, random_log(51, 120))
+    space, kept = RK.SimilaritySpace(cleaned), []
+    keep = Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda *a, **b: kept.append(keep(*a, **b)) or kept[-1])
+    monkeypatch.setattr(Scratch, "_remove", lambda *a: None)
+    space.lloyd([RK.Run(space.seeds(3))])
+    assert kept and max(df.count() for df in kept) <= sum(space.values) < space.points.count()
+
+
+def test_values_whose_hashes_meet_stay_apart(spark, monkeypatch):
+    cleaned = cleaned_of(spark, random_log(52, 40))
+    old, found = cleaned.where("line_no < 20"), []
+    stranger = spark.createDataFrame([(100 + i, f"h{i}", 7 * i, f"/new/{i}", None) for i in range(12)], cleaned.select(*S.SIMILARITY_COLUMNS).schema)
+    for bits in (61, 5):
+        monkeypatch.setattr(RK, "HASH_BITS", bits)
+        model = RJ.fit_request_kmeans(old, k=2).model()
+        found.append(sorted(model.nearest(cleaned.select(*S.SIMILARITY_COLUMNS).unionByName(stranger), Scratch(spark, "test")).collect()))
+    assert found[0] == found[1] and len(found[0]) == cleaned.count() + 12
