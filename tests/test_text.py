@@ -1,3 +1,4 @@
+from collections import Counter
 
 from hitlens.functions import text
 from hitlens.operators import ingest
@@ -40,6 +41,17 @@ def test_landmark_vectors_match_scores(spark):
         assert list(r.features) == [D.score(keys, b[1:]) for b in brows]
 
 
+def test_landmark_groups_stand_for_all_requests(spark):
+    cleaned = cleaned_of(spark, random_log(33, 300))
+    basis = S.choose_landmarks(cleaned, 3).cache()
+    whole = Counter(tuple(r.features) for r in S.landmark_vectors(cleaned, basis).collect())
+    groups = S.landmark_vectors(S.landmark_groups(cleaned, basis), basis, "n").collect()
+    grouped = Counter()
+    for r in groups:
+        grouped[tuple(r.features)] += r.n
+    assert grouped == whole and len(groups) < cleaned.count()
+
+
 def test_rendered_lines_parse_again(spark):
     lines = spark.createDataFrame([(1, "a.log", 'h - u [10/Mar/2024:09:15:01 +0200] "GET /x HTTP/1.1" 099 -')], "line_no long, file_name string, value string")
     fields = ["ip", "client_id", "user_id", "ts_raw", "method", "endpoint", "protocol", "status", "content_size"]
