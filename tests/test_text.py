@@ -50,6 +50,9 @@ def test_landmark_groups_stand_for_all_requests(spark):
     for r in groups:
         grouped[tuple(r.features)] += r.n
     assert grouped == whole and len(groups) < cleaned.count()
+    shared = S.landmark_vectors(S.landmark_groups(cleaned, basis), basis, *S.KEYS)
+    looked_up = S.with_group_features(cleaned, basis, shared).collect()
+    assert sorted(map(tuple, looked_up)) == sorted(map(tuple, S.landmark_vectors(cleaned, basis).collect()))
 
 
 def test_rendered_lines_parse_again(spark):
