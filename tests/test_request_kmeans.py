@@ -219,3 +219,11 @@ def test_values_whose_hashes_meet_stay_apart(spark, monkeypatch):
         model = RJ.fit_request_kmeans(old, k=2).model()
         found.append(sorted(model.nearest(cleaned.select(*S.SIMILARITY_COLUMNS).unionByName(stranger), Scratch(spark, "test")).collect()))
     assert found[0] == found[1] and len(found[0]) == cleaned.count() + 12
+
+
+def test_levels_shuffle_requests_for_few_sets_of_keys(spark):
+    cleaned = cleaned_of(spark, random_log(61, 30))
+    points = cleaned.groupBy(*S.KEYS).agg(F.count(F.lit(1)).alias("n"), F.count(F.lit(1)).alias("b"))
+    plan = S.agreeing_cells(points, S.KEYS)._jdf.queryExecution().optimizedPlan().toString()
+    copies = [line.count("[") - 1 for line in plan.splitlines() if "Expand [" in line]
+    assert copies and max(copies) <= 7  # a copy of each request for every set of keys
