@@ -227,3 +227,16 @@ def test_levels_shuffle_requests_for_few_sets_of_keys(spark):
     plan = S.agreeing_cells(points, S.KEYS)._jdf.queryExecution().optimizedPlan().toString()
     copies = [line.count("[") - 1 for line in plan.splitlines() if "Expand [" in line]
     assert copies and max(copies) <= 7  # a copy of each request for every set of keys
+
+
+def test_values_of_one_request_need_no_row_by_feature(spark):
+    """Most paths occur once here; clusters and distances are those of the dense vectors."""
+    rows = [(i, f"10.0.0.{i % 4}", i % 5 if i % 3 else 1000 + i, f"/{i}" if i % 4 else "/", i % 3 or None) for i in range(40)]
+    cleaned = spark.createDataFrame(rows, "line_no bigint, ip string, content_size bigint, endpoint string, clock_key int")
+    _, x = D.matrix(rows)
+    assign, _, dist = D.lloyd(x, D.first_distinct(rows, 4))
+    space = RK.SimilaritySpace(cleaned)
+    assert space.values[2] == 1
+    found = sorted(space.lloyd([RK.Run(space.seeds(4))]).assignment.collect())
+    assert [r.a_0 for r in found] == list(assign)
+    assert [r.d_0 for r in found] == pytest.approx(list(dist), abs=1e-9)
