@@ -240,3 +240,9 @@ def test_values_of_one_request_need_no_row_by_feature(spark):
     found = sorted(space.lloyd([RK.Run(space.seeds(4))]).assignment.collect())
     assert [r.a_0 for r in found] == list(assign)
     assert [r.d_0 for r in found] == pytest.approx(list(dist), abs=1e-9)
+
+
+def test_cost_runs_share_a_pass_only_while_tables_stay_small():
+    assert RJ.runs_together([2, 3, 4, 5], 100) == [[2, 3, 4, 5]]
+    assert RJ.runs_together([2, 3, 4, 5], 7) == [[2, 3], [4], [5]]
+    assert RJ.runs_together([2, 3], 0) == [[2], [3]]
