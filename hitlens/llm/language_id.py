@@ -1,15 +1,16 @@
 """Language of whole texts by cross-parsing entropy against labelled text.
 
-For each language a suffix automaton holds a sample of labelled text. A text is parsed into phrases,
-each the longest match with some part of the sample; the fewer phrases, the fewer bits the text needs
-given that language. The language needing the fewest bits wins. The automata are tables that numpy
-steps through for thousands of text blocks at once. Each block of BLOCK letters begins a new phrase.
+For each language a suffix automaton holds the words that are in most of its labelled texts, of which all
+are counted. A text is parsed into phrases, each the longest match with some part of these words; the
+fewer phrases, the fewer bits the text needs given that language. The language needing the fewest bits
+wins. The automata are tables that numpy steps through for thousands of text blocks at once. Each block
+of BLOCK letters begins a new phrase.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +20,18 @@ from pyspark.sql import functions as F
 
 from hitlens.llm import arrays
 
-#: Labelled documents learned from per language, and characters taken of each, from a place that its id decides.
-DOCUMENTS, SAMPLE_CHARS = 240, 200
+#: Words learned per language, those in most of its labelled texts, and letters of a word at most.
+WORDS, WORD_LETTERS = 6000, 16
+#: Groups in which a language's words are ranked first.
+GROUPS = 16
 BLOCK = 128
 #: Letters told apart; rarer ones count as one.
 ALPHABET = 46
-#: Text that needs more bits per letter, by this margin, than all labelled texts of a language but the SPARE highest is in no learned language.
-SPARE, MARGIN = 2, 1.27
-#: Characters of each labelled text that are parsed to find that limit, and parts into which the sample is split for it.
-LIMIT_CHARS, FOLDS = 4000, 4
+#: Text that needs more bits per letter, by this margin, than all labelled texts of a language but the highest is in no learned language.
+#: The highest are SPARE texts, or this share of them if that is more.
+SPARE, SPARE_SHARE, MARGIN = 2, 1 / 120, 1.27
+#: Parts into which labelled texts are split to find that limit.
+FOLDS = 2
 #: Texts with fewer letters are too short to tell that they fit no language.
 SHORT = 100
 #: Given to texts without a letter.
@@ -161,48 +165,76 @@ def build_model(samples: dict[str, list[str]]) -> LanguageModel:
     return LanguageModel(languages, rank, tables, bits)
 
 
-def usual_bits(samples: dict[str, list[str]], texts: dict[str, list[str]]) -> float:
-    """Bits per letter that all but a few of ``texts`` need when their own sample, at the same place, is not learned from.
+def common_words(known: DataFrame, words: int) -> DataFrame:
+    """lang, word, n, others: the ``words`` words that are in most texts of each language, the most common first.
 
-    Taken by language, and then the highest: so a few texts with a wrong label don't count, whatever
-    they hold. Infinite if no text is long enough to tell.
+    ``known`` has lang, text and fold. n counts the texts with a word, and others those outside each fold. Runs
+    of more than WORD_LETTERS letters, as in scripts without blanks, count as several words. Ties go by hash.
     """
-    needed: dict[str, list[float]] = {k: [] for k in texts}
-    for fold in range(FOLDS):
-        learned = {k: [t for i, t in enumerate(own) if i % FOLDS != fold] for k, own in samples.items()}
-        model = build_model({k: own for k, own in learned.items() if own})
-        for k in learned:
-            if learned[k] and (others := texts[k][fold::FOLDS]):
-                costs, letters = model.costs(others)
-                needed[k] += costs.min(1)[letters >= SHORT].tolist()
-    return max((sorted(bits)[max(0, len(bits) - 1 - SPARE)] for bits in needed.values() if bits), default=np.inf)
+    found = known.select("lang", "fold", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{WORD_LETTERS}}}"), F.lit(0)))).alias("word"))
+    counted = found.groupBy("lang", "word").agg(F.count("*").alias("n"), F.array(*[F.count(F.when(F.col("fold") != f, 1)) for f in range(FOLDS)]).alias("others"))
+    order = [F.desc("n"), F.xxhash64("word"), F.col("word")]
+    group = F.pmod(F.xxhash64("word", F.lit(1)), F.lit(GROUPS))  # so that no task ranks all words of a language
+    best = counted.withColumn("place", F.row_number().over(Window.partitionBy("lang", group).orderBy(*order))).where(F.col("place") <= words)
+    return best.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") <= words).orderBy("lang", "place").drop("place")
+
+
+def bits_needed(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """lang, bits: what each of ``texts`` (lang, text) of at least SHORT letters needs per letter, to three decimals."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("text")
+            for a, b in arrays.runs(column):
+                costs, letters = shared.value.costs(column.slice(a, b - a).to_pylist())
+                yield pa.RecordBatch.from_pydict({"lang": batch.column("lang").slice(a, b - a), "bits": costs.min(1).round(3)}).filter(pa.array(letters >= SHORT))
+
+    return texts.select("lang", "text").mapInArrow(measure, "lang string, bits double")
 
 
-def learn(docs: DataFrame, documents: int = DOCUMENTS, chars: int = SAMPLE_CHARS, limited: bool = False) -> LanguageModel:
-    """Learns from ``docs`` (doc_id, text, lang): at most ``documents`` rows per language, ``chars`` characters of each.
+def usual_bits(known: DataFrame, rows: list) -> float:
+    """Bits per letter that all but a few of the ``known`` texts need when the texts of their own fold are not learned from.
 
-    Rows without text or language teach nothing. Which rows and places are taken depends on the ids alone.
-    If ``limited``, the model also learns how many bits texts in its languages need at most.
+    ``rows`` are those of ``common_words``. Taken by language, and then the highest: so a few texts with a wrong
+    label don't count, whatever they hold. Infinite if no text is long enough to tell.
+    """
+    needed: dict[str, Counter] = {}
+    for fold in range(FOLDS):
+        model = build_model(_samples((r["lang"], r["word"]) for r in rows if r["others"][fold]))
+        if model.languages:
+            for r in bits_needed(known.where(F.col("fold") == fold), model).groupBy("lang", "bits").count().collect():  # few different values
+                needed.setdefault(r["lang"], Counter())[r["bits"]] += r["count"]
+    limits = []
+    for bits in needed.values():
+        spare = min(max(SPARE, int(bits.total() * SPARE_SHARE)), bits.total() - 1)
+        for value in sorted(bits, reverse=True):
+            spare -= bits[value]
+            if spare < 0:
+                limits.append(value)
+                break
+    return max(limits, default=np.inf)
+
+
+def _samples(words: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
+    """The words of each language as one text."""
+    found: dict[str, list[str]] = {}
+    for lang, word in words:
+        found.setdefault(lang, []).append(word)
+    return {lang: [" ".join(own)] for lang, own in found.items()}
+
+
+def learn(docs: DataFrame, words: int = WORDS, limited: bool = False) -> LanguageModel:
+    """Learns from all of ``docs`` (doc_id, text, lang): from the ``words`` words that are in most texts of each language.
+
+    Rows without text or language teach nothing. If ``limited``, the model also learns how many bits texts in
+    its languages need at most, again from all of them.
     """
-    known = docs.where("lang IS NOT NULL AND length(text) > 0").select(F.col("doc_id").cast("long"), "lang", "text")
-    order = F.xxhash64("doc_id")
-    share = {r["lang"]: 3 * documents / r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not share:
-        return build_model({})
-    wanted = F.lit(False)
-    for lang, part in share.items():  # a few times the rows needed, so that the ranking below stays small
-        wanted |= (F.col("lang") == lang) & (F.pmod(order, F.lit(1 << 30)) < int(min(1, part) * (1 << 30)))
-    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1
-    some = known.where(wanted).select("lang", "doc_id", F.substring("text", place, F.lit(chars)).alias("part"), F.substring("text", 1, LIMIT_CHARS if limited else 0).alias("start"))
-    ranked = some.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy(order, "part")))
-    samples: dict[str, list[str]] = {}
-    texts: dict[str, list[str]] = {}
-    for row in ranked.where(F.col("nth") <= documents).orderBy("lang", "nth").collect():
-        samples.setdefault(row["lang"], []).append(row["part"])
-        texts.setdefault(row["lang"], []).append(row["start"])
-    model = build_model(samples)
+    known = docs.where("lang IS NOT NULL AND length(text) > 0").select("lang", "text", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FOLDS)).alias("fold"))
+    rows = common_words(known, words).collect()  # a bounded vocabulary for each language
+    model = build_model(_samples((r["lang"], r["word"]) for r in rows))
     if limited:
-        model.most_bits = MARGIN * usual_bits(samples, texts)
+        model.most_bits = MARGIN * usual_bits(known, rows)
     return model
 
 
@@ -211,7 +243,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text and one without letters give UNKNOWN with score 0. Rows are returned one for one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded: a fixed sample per language
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded: a fixed number of words per language
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

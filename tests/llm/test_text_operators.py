@@ -37,6 +37,14 @@ def test_language_on_held_out_documents(spark, sf001, odd):
     assert language_id.identify(rows, language_id.learn(table(spark, odd, "documents").limit(0))).count() == 3
 
 
+def test_language_is_learned_from_every_labelled_text(spark):
+    chance = random.Random(2)
+    made_up = ["".join(chance.choice("abcdefghijklmnop") for _ in range(12)) for _ in range(1200)]
+    docs = spark.createDataFrame([(i, w, ["aa", "bb"][i % 2]) for i, w in enumerate(made_up)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(docs, language_id.learn(docs)).collect()}
+    assert all(found[i] == ["aa", "bb"][i % 2] for i in range(len(made_up)))
+
+
 def test_texts_in_a_language_not_learned_are_rejected(spark, sf001):
     docs = table(spark, sf001, "documents").where("length(text) > 200").cache()
     for left_out in ("de", "en"):
