@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitlens.llm import arrays
@@ -262,14 +262,15 @@ def accepted(text: Column, model: LanguageModel) -> Column:
     Texts of fewer than SHORT letters are too short to tell that they fit none, and are accepted.
     """
 
-    @F.pandas_udf("boolean")
-    def fits(texts):
-        out = []
-        for a in range(0, len(texts), 300):
-            part = texts.iloc[a : a + 300].tolist()
-            costs, letters = model.costs(part)
-            out.append((letters > 0) & ((letters < SHORT) | (costs.min(1, initial=np.inf) <= model.most_bits)))
-        return type(texts)(np.concatenate(out) if out else np.zeros(0, bool))
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def fits(texts: pa.Array) -> pa.Array:
+        out = [np.zeros(0, bool)]
+        for a, b in arrays.runs(texts):  # so that few texts are decoded at once
+            costs, letters = shared.value.costs(texts.slice(a, b - a).to_pylist())
+            out.append((letters > 0) & ((letters < SHORT) | (costs.min(1, initial=np.inf) <= shared.value.most_bits)))
+        return pa.array(np.concatenate(out))
 
     return fits(text)
 

@@ -112,6 +112,21 @@ def test_languages_without_labels_or_with_a_junk_label(spark, sf001):
     assert language_id.identify(rows, language_id.learn(known)).where("doc_id = 4").first().lang_pred != "und"
 
 
+class FewAtOnce(language_id.LanguageModel):
+    """Fails if many long texts are compared at once."""
+
+    def costs(self, texts):
+        assert sum(map(len, texts)) <= 500_000
+        return super().costs(texts)
+
+
+def test_long_texts_are_accepted_a_few_at_a_time(spark):
+    learned = language_id.build_model({"aa": ["some words"]})
+    model = FewAtOnce(learned.languages, learned.classes, learned.tables, learned.bits)
+    texts = spark.createDataFrame([("some words " * 4000,)] * 300, "text string")
+    assert texts.where(language_id.accepted(F.col("text"), model)).count() == 300
+
+
 def sets(text):
     w = re.findall(r"\w+", (text or "").lower())
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
