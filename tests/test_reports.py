@@ -52,7 +52,7 @@ def test_format_log_lines_round_trip(spark, sf0001):
     out = work_dir(spark, "text-test")
     lines = J.format_log_lines(spark, sf0001, out)
     assert_same_rows(lines, duck(sf0001, Q.FORMAT_LOG_LINES))
-    written = spark.read.text(out).collect()
+    written = [r for f in sorted(spark.read.text(out).inputFiles()) for r in spark.read.text(f).collect()]  # Spark reads large files first
     assert [r.value for r in written] == [r.line for r in lines.orderBy("line_no").collect()]
     again = ingest.requests(lines.selectExpr("line_no", "'f.log' AS file_name", "line AS value"))
     original = J.parsed_requests(spark, sf0001)
